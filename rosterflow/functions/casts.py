@@ -24,27 +24,56 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType)
 
 
+def _digits_only(text: Column) -> Column:
+    """True when the text holds nothing but ASCII digits (or is empty)."""
+    return F.length(F.translate(text, "0123456789", "")) == 0
+
+
 def lenient_integer(column: Column, dtype: T.DataType = T.IntegerType()) -> Column:
     """Signed integer part of decimal text: '7.9' is 7, ' 04512' is 4512.
 
-    Any other text, and a value that does not fit the type, gives NULL.
+    Accepts exactly the text ``INTEGER_TEXT`` describes; any other text, and
+    a value that does not fit the type, gives NULL. Built from plain string
+    functions rather than a regular expression, so it stays in generated
+    code and costs a few string scans per value.
     """
-    return F.regexp_extract(column, INTEGER_TEXT, 1).try_cast(dtype)
+    text = F.trim(column)
+    whole = F.substring_index(text, ".", 1)
+    dot = F.instr(text, ".")
+    fraction = F.when(dot > 0, F.substring(text, dot + 1, 1 << 30)).otherwise(F.lit(""))
+    signed = whole.startswith("+") | whole.startswith("-")
+    digits = F.when(signed, F.substring(whole, 2, 1 << 30)).otherwise(whole)
+    valid = (F.length(digits) > 0) & _digits_only(digits) & _digits_only(fraction)
+    return F.when(valid, whole.try_cast(dtype))
 
 
 def strict_iso_date(column: Column) -> Column:
     """The date spelled as YYYY-MM-DD (spaces around ignored); NULL otherwise.
 
     An impossible day such as 1990-02-30 gives NULL, as do other layouts such
-    as 03/14/1992 or a bare year.
+    as 03/14/1992 or a bare year. The layout (``ISO_DATE_TEXT``) is checked
+    with plain string functions.
     """
-    trimmed = F.trim(column)
-    return F.when(trimmed.rlike(ISO_DATE_TEXT), trimmed.try_cast(T.DateType()))
+    text = F.trim(column)
+    layout = (
+        (F.length(text) == 10)
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & (F.length(F.translate(text, "0123456789", "")) == 2)
+    )
+    return F.when(layout, text.try_cast(T.DateType()))
 
 
 def decimal_float(column: Column, dtype: T.DataType = T.FloatType()) -> Column:
-    """Nearest floating value of decimal text; NULL for text that is not a number."""
-    return F.when(column.rlike(DECIMAL_TEXT), column.try_cast(dtype))
+    """Nearest floating value of decimal text; NULL for text that is not a number.
+
+    Only digits, sign, dot and exponent letters are allowed (``DECIMAL_TEXT``),
+    so special words such as NaN or Infinity, type suffixes and hexadecimal
+    forms give NULL; the parse itself rejects malformed text.
+    """
+    text = F.trim(column)
+    plain = (F.length(text) > 0) & (F.length(F.translate(text, "0123456789+-.eE", "")) == 0)
+    return F.when(plain, text.try_cast(dtype))
 
 
 def cast_to(column: Column, source: T.DataType, target: T.DataType) -> Column:

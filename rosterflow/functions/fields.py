@@ -20,6 +20,25 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def json_object_candidates(column: ColumnOrName, fields: Sequence[str]) -> Column:
+    """The text parsed as the only element of a JSON array of objects.
+
+    ``single_object`` of the result is the object; see ``json_object_fields``.
+    Kept apart so a caller can compute the parse once into a column and
+    read it twice.
+    """
+    schema = T.ArrayType(
+        T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    )
+    return F.from_json(F.concat(F.lit("["), _col(column), F.lit("]")), schema)
+
+
+def single_object(candidates: ColumnOrName) -> Column:
+    """The parsed object when the text held exactly one; NULL otherwise."""
+    c = _col(candidates)
+    return F.when(F.size(c) == 1, F.get(c, 0))
+
+
 def json_object_fields(column: ColumnOrName, fields: Sequence[str]) -> Column:
     """Struct of the text values of top-level keys of a JSON object.
 
@@ -28,17 +47,12 @@ def json_object_fields(column: ColumnOrName, fields: Sequence[str]) -> Column:
     is NULL when its key is absent or its value is JSON null; a non-string
     value gives its JSON text. Extra keys and key order do not matter.
 
-    The text is parsed once, as the only element of a JSON array: trailing
-    text, a second object, a bare scalar or ``null`` then make the array
-    invalid or give it a non-object element, which a plain ``from_json``
-    would accept.
+    The text is parsed as the only element of a JSON array: trailing text,
+    a second object, a bare scalar or ``null`` then make the array invalid
+    or give it a non-object element, which a plain ``from_json`` would
+    accept.
     """
-    schema = T.ArrayType(
-        T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
-    )
-    wrapped = F.concat(F.lit("["), _col(column), F.lit("]"))
-    parsed = F.from_json(wrapped, schema)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return single_object(json_object_candidates(column, fields))
 
 
 def split_piece(column: ColumnOrName, delimiter: str, index: int) -> Column:

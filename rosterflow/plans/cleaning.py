@@ -46,7 +46,7 @@ def derive_birth_year(spark: SparkSession, source: str) -> DataFrame:
 
 def complete_student_rows(spark: SparkSession, source: str) -> DataFrame:
     """Flattened rows with no missing value, before any cast."""
-    return sub.complete_rows(sub.flat_students_of(spark, source))
+    return sub.complete_from_raw(sub.read_students(spark, source))
 
 
 def conform_student_types(spark: SparkSession, source: str) -> DataFrame:
@@ -61,7 +61,7 @@ def clean_students(spark: SparkSession, source: str) -> DataFrame:
 
 def quarantine_students(spark: SparkSession, source: str) -> DataFrame:
     """Incomplete learner rows, flattened but uncast."""
-    return sub.quarantine(sub.flat_students_of(spark, source))
+    return sub.quarantine_of(spark, source)
 
 
 def students_with_null_column(

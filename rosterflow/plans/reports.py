@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.casts import cast_to
-from rosterflow.functions.fields import comma_pieces, json_object_fields
+from rosterflow.functions.fields import comma_pieces
 from rosterflow.functions.missing import any_missing, is_missing, missing_column_names
 from rosterflow.operators.aggregates import (
     column_minima,
@@ -79,7 +79,7 @@ def uncastable_values_report(spark: SparkSession, source: str) -> DataFrame:
     an explode), so the shuffled data is one row per failed value; the eight
     columns always appear, with zeros.
     """
-    complete = sub.complete_rows(sub.flat_students_of(spark, source))
+    complete = sub.complete_from_raw(sub.read_students(spark, source))
     types = {f.name: f.dataType for f in complete.schema.fields}
     wanted = {f.name: f.dataType for f in S.CLEAN_STUDENTS.fields}
     failures = F.array(
@@ -141,21 +141,20 @@ def conflicting_job_rows(spark: SparkSession, source: str) -> DataFrame:
 
 def quarantine_by_missing_pattern(spark: SparkSession, source: str) -> DataFrame:
     """Quarantined rows grouped by exactly which columns are missing."""
-    quarantined = sub.quarantine(sub.flat_students_of(spark, source))
+    quarantined = sub.quarantine_of(spark, source)
     patterns = quarantined.select(
         missing_column_names(quarantined, S.STUDENT_COLUMNS).alias("missing_columns")
     )
     return count_by(patterns, ["missing_columns"], "rows")
 
 
-def contact_issue(raw_column: str = "contact_info") -> F.Column:
-    """Classify contact JSON text: what, if anything, is wrong with it."""
-    parsed = json_object_fields(raw_column, ["mailing_address", "email"])
-    has_address = parsed["mailing_address"].isNotNull()
-    has_email = parsed["email"].isNotNull()
+def contact_issue(parsed: str = "_contact", raw_column: str = "contact_info") -> F.Column:
+    """Classify contact JSON text from its parsed object: what, if anything, is wrong."""
+    has_address = F.col(f"{parsed}.mailing_address").isNotNull()
+    has_email = F.col(f"{parsed}.email").isNotNull()
     return (
         F.when(F.col(raw_column).isNull(), "contact_null")
-        .when(parsed.isNull(), "not_json")
+        .when(F.col(parsed).isNull(), "not_json")
         .when(~has_address & ~has_email, "both_missing")
         .when(~has_email, "email_missing")
         .when(~has_address, "address_missing")
@@ -165,8 +164,8 @@ def contact_issue(raw_column: str = "contact_info") -> F.Column:
 
 def contact_info_issue_report(spark: SparkSession, source: str) -> DataFrame:
     """Raw rows per contact JSON issue; only issues that occur appear."""
-    raw = sub.read_students(spark, source)
-    return count_by(raw.select(contact_issue().alias("issue")), ["issue"], "rows")
+    parsed = sub.with_parsed_contact(sub.read_students(spark, source))
+    return count_by(parsed.select(contact_issue().alias("issue")), ["issue"], "rows")
 
 
 def job_id_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -209,9 +208,9 @@ def study_minima(spark: SparkSession, source: str) -> DataFrame:
 
 def reconcile_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """Raw, clean and quarantined row counts and distinct uuids, in one pass."""
-    flat = sub.flat_students_of(spark, source)
-    missing = any_missing(flat, S.STUDENT_COLUMNS)
-    return flat.agg(
+    parsed = sub.with_parsed_contact(sub.read_students(spark, source))
+    missing = ~sub.is_complete(parsed)
+    return parsed.agg(
         F.count(F.lit(1)).cast("bigint").alias("input_rows"),
         F.count_if(~missing).cast("bigint").alias("clean_rows"),
         F.count_if(missing).cast("bigint").alias("quarantined_rows"),
@@ -231,7 +230,7 @@ def profile_missing_raw(spark: SparkSession, source: str) -> DataFrame:
 
 def profile_missing_quarantine(spark: SparkSession, source: str) -> DataFrame:
     """Missing values per column of the quarantined rows."""
-    return profile_missing(sub.quarantine(sub.flat_students_of(spark, source)), S.STUDENT_COLUMNS)
+    return profile_missing(sub.quarantine_of(spark, source), S.STUDENT_COLUMNS)
 
 
 def profile_missing_clean(spark: SparkSession, source: str) -> DataFrame:

@@ -9,10 +9,17 @@ for later study). Every input row lands in exactly one of the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.fields import json_object_fields, split_piece, year_prefix
+from rosterflow.functions.fields import (
+    json_object_candidates,
+    single_object,
+    split_piece,
+    year_prefix,
+)
 from rosterflow.operators.aggregates import dedup_rows
 from rosterflow.operators.projection import conform, drop_incomplete, quarantine_incomplete
 from rosterflow.plans import schemas as S
@@ -38,15 +45,26 @@ def read_target_catalog(spark: SparkSession, source: str, **options) -> DataFram
     return scan_table(spark, source, S.CATALOG_TABLE, S.TARGET_CATALOG, **options)
 
 
+def with_parsed_contact(raw: DataFrame, column: str = "_contact") -> DataFrame:
+    """Add the parsed contact object as a struct column (NULL if not one JSON object).
+
+    The JSON is parsed exactly once per row: the parse is produced by a
+    one-element ``explode``, so later expressions and filters on its fields
+    (such as the completeness test) read the column instead of parsing the
+    text again.
+    """
+    candidates = json_object_candidates("contact_info", ["mailing_address", "email"])
+    once = raw.select("*", F.explode(F.array(candidates)).alias("_candidates"))
+    return once.withColumn(column, single_object("_candidates")).drop("_candidates")
+
+
 def with_contact(raw: DataFrame) -> DataFrame:
     """Add ``mailing_address`` and ``email_address`` from the contact JSON.
 
     Both are NULL when the text is NULL or not one complete JSON object;
-    each is NULL when its key is absent or JSON null. The JSON is parsed
-    once: the parsed struct is kept in its own projection and its fields are
-    read from there.
+    each is NULL when its key is absent or JSON null.
     """
-    parsed = raw.withColumn("_contact", json_object_fields("contact_info", ["mailing_address", "email"]))
+    parsed = with_parsed_contact(raw)
     return parsed.withColumn("mailing_address", F.col("_contact.mailing_address")).withColumn(
         "email_address", F.col("_contact.email")
     ).drop("_contact")
@@ -68,9 +86,34 @@ def with_birth_year(df: DataFrame) -> DataFrame:
     return df.withColumn("birth_year", year_prefix("dob"))
 
 
+def derive(parsed: DataFrame) -> DataFrame:
+    """The fourteen flattened columns from rows carrying their parsed contact."""
+    contact = parsed.withColumn("mailing_address", F.col("_contact.mailing_address")).withColumn(
+        "email_address", F.col("_contact.email")
+    ).drop("_contact")
+    return with_birth_year(with_address_parts(contact)).select(*S.STUDENT_COLUMNS)
+
+
 def flatten(raw: DataFrame) -> DataFrame:
     """The fourteen flattened learner columns, all text but uuid, one row per input row."""
-    return with_birth_year(with_address_parts(with_contact(raw))).select(*S.STUDENT_COLUMNS)
+    return derive(with_parsed_contact(raw))
+
+
+# Raw columns copied into the flattened row unchanged.
+_COPIED = ["uuid", "name", "dob", "sex", "job_id", "num_course_taken", "current_career_path_id", "time_spent_hrs"]
+
+
+def is_complete(parsed: DataFrame) -> F.Column:
+    """True when the flattened row would have no NULL, tested before flattening.
+
+    Every flattened column is NULL exactly when its base is: birth year when
+    dob is, the four address pieces when the address is (a piece past the
+    end is ''), email when the parsed email is. So the test reads ten base
+    values instead of cutting the address first.
+    """
+    tests = [F.col(c).isNotNull() for c in _COPIED]
+    tests += [F.col("_contact.mailing_address").isNotNull(), F.col("_contact.email").isNotNull()]
+    return reduce(lambda a, b: a & b, tests)
 
 
 def complete_rows(flat: DataFrame) -> DataFrame:
@@ -88,10 +131,21 @@ def quarantine(flat: DataFrame) -> DataFrame:
     return quarantine_incomplete(flat, S.STUDENT_COLUMNS)
 
 
+def complete_from_raw(raw: DataFrame) -> DataFrame:
+    """``complete_rows(flatten(raw))``, filtering before the address is cut."""
+    parsed = with_parsed_contact(raw)
+    return derive(parsed.where(is_complete(parsed)))
+
+
+def incomplete_from_raw(raw: DataFrame) -> DataFrame:
+    """``quarantine(flatten(raw))``, filtering before the address is cut."""
+    parsed = with_parsed_contact(raw)
+    return derive(parsed.where(~is_complete(parsed)))
+
+
 def prepare_subscribers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) from raw learner rows; no shuffle."""
-    flat = flatten(raw)
-    return clean(flat), quarantine(flat)
+    return conform(complete_from_raw(raw), S.CLEAN_STUDENTS), incomplete_from_raw(raw)
 
 
 def prepare_courses(raw: DataFrame) -> DataFrame:
@@ -106,7 +160,12 @@ def prepare_jobs(raw: DataFrame) -> DataFrame:
 
 def clean_students_of(spark: SparkSession, source: str) -> DataFrame:
     """Clean learner rows read from a source."""
-    return clean(flatten(read_students(spark, source)))
+    return conform(complete_from_raw(read_students(spark, source)), S.CLEAN_STUDENTS)
+
+
+def quarantine_of(spark: SparkSession, source: str) -> DataFrame:
+    """Quarantined (incomplete) learner rows read from a source."""
+    return incomplete_from_raw(read_students(spark, source))
 
 
 def flat_students_of(spark: SparkSession, source: str) -> DataFrame:

@@ -46,10 +46,10 @@ def source_frames(
     spark: SparkSession, source: str, load_time: datetime | str | None = None
 ) -> dict[str, DataFrame]:
     """The seven target tables computed from a source, without writing them."""
-    flat = sub.flat_students_of(spark, source)
+    clean, quarantined = sub.prepare_subscribers(sub.read_students(spark, source))
     return target_frames(
-        sub.clean(flat),
-        sub.quarantine(flat),
+        clean,
+        quarantined,
         sub.prepare_courses(sub.read_courses(spark, source)),
         sub.prepare_jobs(sub.read_jobs(spark, source)),
         load_time,

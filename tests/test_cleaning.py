@@ -103,6 +103,13 @@ def test_clean_plus_quarantine_is_the_input(spark, data_root):
     assert bag(sub.complete_rows(flat)) == bag(flat.dropna())
 
 
+def test_filtering_before_flattening_gives_the_same_split(spark, data_root):
+    raw = sub.read_students(spark, f"{data_root}/odd")
+    flat = sub.flatten(raw)
+    assert bag(sub.complete_from_raw(raw)) == bag(sub.complete_rows(flat))
+    assert bag(sub.incomplete_from_raw(raw)) == bag(sub.quarantine(flat))
+
+
 def test_dedup_is_idempotent(spark, data_root):
     raw = sub.read_students(spark, f"{data_root}/odd")
     once = dedup_rows(raw)
