@@ -1,7 +1,11 @@
 """Casts from raw text that turn bad values into NULL instead of failing.
 
 The same expression gives the same answer whether the session runs with ANSI
-mode on or off: each cast is guarded by a pattern and done with ``try_cast``.
+mode on or off: every cast is guarded by a check of the text's form and done
+with ``try_cast``. The checks use plain string functions (no regular
+expressions), so they stay in generated code. Each function takes a column
+name (or a dot path into a struct) and returns a ``Column``; the ``*_sql``
+forms return the same expression as SQL text.
 """
 
 from __future__ import annotations
@@ -10,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterflow.functions.sql import sql_name
+
 # Text accepted as an integer: optional spaces, optional sign, digits,
 # optionally a dot and more digits, optional spaces. Group 1 is the value.
 INTEGER_TEXT = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
@@ -20,76 +26,96 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Text accepted as a floating-point number: plain decimal with optional exponent.
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
+# What is left of a valid integer text once its digits are removed.
+_INTEGER_RESIDUES = ["", ".", "+", "-", "+.", "-."]
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType)
 
 
-def _digits_only(text: Column) -> Column:
-    """True when the text holds nothing but ASCII digits (or is empty)."""
-    return F.length(F.translate(text, "0123456789", "")) == 0
+def lenient_integer_sql(name: str, dtype: T.DataType = T.IntegerType()) -> str:
+    """SQL of ``lenient_integer``.
+
+    Once the digits are removed, a valid text leaves at most a sign and a
+    dot, in that order; the part before the dot must then cast as a signed
+    integer, which also rejects a misplaced sign or a text starting with
+    the dot.
+    """
+    text = f"trim({sql_name(name)})"
+    residues = ", ".join(f"'{r}'" for r in _INTEGER_RESIDUES)
+    return (
+        f"CASE WHEN translate({text}, '0123456789', '') IN ({residues}) "
+        f"THEN try_cast(substring_index({text}, '.', 1) AS {dtype.simpleString()}) END"
+    )
+
+
+def strict_iso_date_sql(name: str) -> str:
+    """SQL of ``strict_iso_date``: layout ``ISO_DATE_TEXT``, then a real calendar day."""
+    text = f"trim({sql_name(name)})"
+    return (
+        f"CASE WHEN length({text}) = 10 AND substring({text}, 5, 1) = '-' "
+        f"AND substring({text}, 8, 1) = '-' "
+        f"AND length(translate({text}, '0123456789', '')) = 2 "
+        f"THEN try_cast({text} AS DATE) END"
+    )
+
+
+def decimal_float_sql(name: str, dtype: T.DataType = T.FloatType()) -> str:
+    """SQL of ``decimal_float``: only digits, sign, dot and exponent letters, then parsed."""
+    text = f"trim({sql_name(name)})"
+    return (
+        f"CASE WHEN length({text}) > 0 AND length(translate({text}, '0123456789+-.eE', '')) = 0 "
+        f"THEN try_cast({text} AS {dtype.simpleString()}) END"
+    )
 
 
-def lenient_integer(column: Column, dtype: T.DataType = T.IntegerType()) -> Column:
+def lenient_integer(name: str, dtype: T.DataType = T.IntegerType()) -> Column:
     """Signed integer part of decimal text: '7.9' is 7, ' 04512' is 4512.
 
     Accepts exactly the text ``INTEGER_TEXT`` describes; any other text, and
-    a value that does not fit the type, gives NULL. Built from plain string
-    functions rather than a regular expression, so it stays in generated
-    code and costs a few string scans per value.
+    a value that does not fit the type, gives NULL.
     """
-    text = F.trim(column)
-    whole = F.substring_index(text, ".", 1)
-    dot = F.instr(text, ".")
-    fraction = F.when(dot > 0, F.substring(text, dot + 1, 1 << 30)).otherwise(F.lit(""))
-    signed = whole.startswith("+") | whole.startswith("-")
-    digits = F.when(signed, F.substring(whole, 2, 1 << 30)).otherwise(whole)
-    valid = (F.length(digits) > 0) & _digits_only(digits) & _digits_only(fraction)
-    return F.when(valid, whole.try_cast(dtype))
+    return F.expr(lenient_integer_sql(name, dtype))
 
 
-def strict_iso_date(column: Column) -> Column:
+def strict_iso_date(name: str) -> Column:
     """The date spelled as YYYY-MM-DD (spaces around ignored); NULL otherwise.
 
     An impossible day such as 1990-02-30 gives NULL, as do other layouts such
-    as 03/14/1992 or a bare year. The layout (``ISO_DATE_TEXT``) is checked
-    with plain string functions.
+    as 03/14/1992 or a bare year.
     """
-    text = F.trim(column)
-    layout = (
-        (F.length(text) == 10)
-        & (F.substring(text, 5, 1) == "-")
-        & (F.substring(text, 8, 1) == "-")
-        & (F.length(F.translate(text, "0123456789", "")) == 2)
-    )
-    return F.when(layout, text.try_cast(T.DateType()))
+    return F.expr(strict_iso_date_sql(name))
 
 
-def decimal_float(column: Column, dtype: T.DataType = T.FloatType()) -> Column:
+def decimal_float(name: str, dtype: T.DataType = T.FloatType()) -> Column:
     """Nearest floating value of decimal text; NULL for text that is not a number.
 
-    Only digits, sign, dot and exponent letters are allowed (``DECIMAL_TEXT``),
-    so special words such as NaN or Infinity, type suffixes and hexadecimal
+    Special words such as NaN or Infinity, type suffixes and hexadecimal
     forms give NULL; the parse itself rejects malformed text.
     """
-    text = F.trim(column)
-    plain = (F.length(text) > 0) & (F.length(F.translate(text, "0123456789+-.eE", "")) == 0)
-    return F.when(plain, text.try_cast(dtype))
+    return F.expr(decimal_float_sql(name, dtype))
 
 
-def cast_to(column: Column, source: T.DataType, target: T.DataType) -> Column:
-    """Cast one column to a declared type, never failing on a bad value.
+def cast_sql(name: str, source: T.DataType, target: T.DataType) -> str:
+    """SQL casting one column to a declared type, never failing on a bad value.
 
-    Text is parsed with the lenient rules above; other sources use ``try_cast``.
+    Text is parsed with the rules above; other sources use ``try_cast``.
     """
+    col = sql_name(name)
     if isinstance(target, T.StringType):
-        return column if isinstance(source, T.StringType) else column.cast(target)
+        return col if isinstance(source, T.StringType) else f"CAST({col} AS STRING)"
     if isinstance(source, T.StringType):
         if isinstance(target, _INTEGRAL):
-            return lenient_integer(column, target)
+            return lenient_integer_sql(name, target)
         if isinstance(target, T.DateType):
-            return strict_iso_date(column)
+            return strict_iso_date_sql(name)
         if isinstance(target, _FLOATING):
-            return decimal_float(column, target)
+            return decimal_float_sql(name, target)
     if source == target:
-        return column
-    return column.try_cast(target)
+        return col
+    return f"try_cast({col} AS {target.simpleString()})"
+
+
+def cast_to(name: str, source: T.DataType, target: T.DataType) -> Column:
+    """``cast_sql`` as a Column."""
+    return F.expr(cast_sql(name, source, target))

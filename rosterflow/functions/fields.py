@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterflow.functions.sql import sql_name, sql_string
+
 ColumnOrName = Column | str
 
 
@@ -55,21 +57,21 @@ def json_object_fields(column: ColumnOrName, fields: Sequence[str]) -> Column:
     return single_object(json_object_candidates(column, fields))
 
 
-def split_piece(column: ColumnOrName, delimiter: str, index: int) -> Column:
+def split_piece(name: str, delimiter: str, index: int) -> Column:
     """The index-th (1-based) piece of text cut at every delimiter.
 
     Pieces are not trimmed; a piece past the end is the empty string; NULL
     text gives NULL.
     """
-    return F.split_part(_col(column), F.lit(delimiter), F.lit(index))
+    return F.expr(f"split_part({sql_name(name)}, {sql_string(delimiter)}, {int(index)})")
 
 
-def year_prefix(column: ColumnOrName) -> Column:
+def year_prefix(name: str) -> Column:
     """Text before the first dash; all of it when there is none. Not date parsing."""
-    return split_piece(column, "-", 1)
+    return split_piece(name, "-", 1)
 
 
-def comma_pieces(column: ColumnOrName) -> Column:
+def comma_pieces(name: str) -> Column:
     """Number of comma-separated pieces (commas + 1; empty pieces count)."""
-    c = _col(column)
-    return (F.length(c) - F.length(F.replace(c, F.lit(","), F.lit(""))) + 1).cast("int")
+    col = sql_name(name)
+    return F.expr(f"CAST(length({col}) - length(replace({col}, ',', '')) + 1 AS INT)")

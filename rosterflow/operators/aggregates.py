@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.missing import is_missing
+from rosterflow.functions.missing import is_missing_sql
+from rosterflow.functions.sql import sql_name
 
 
 def missing_count_exprs(
@@ -20,7 +21,7 @@ def missing_count_exprs(
     names = list(columns) if columns is not None else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
     return [
-        F.count_if(is_missing(n, types[n])).cast("bigint").alias(f"{n}{suffix}")
+        F.expr(f"CAST(count_if({is_missing_sql(n, types[n])}) AS BIGINT) AS {sql_name(n + suffix)}")
         for n in names
     ]
 

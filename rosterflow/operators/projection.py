@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterflow.functions.casts import cast_to
-from rosterflow.functions.missing import any_missing
+from rosterflow.functions.casts import cast_sql
+from rosterflow.functions.missing import any_missing_sql
+from rosterflow.functions.sql import sql_name
 
 
 def project(df: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
@@ -35,17 +36,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     Columns not in the schema are dropped.
     """
     source = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
-        *[
-            cast_to(F.col(f.name), source[f.name], f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
+    return df.selectExpr(
+        *[f"{cast_sql(f.name, source[f.name], f.dataType)} AS {sql_name(f.name)}" for f in schema.fields]
     )
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows with no NULL in any column (and no NaN in a floating column)."""
-    return df.where(~any_missing(df, columns))
+    return df.where(f"NOT {any_missing_sql(df, columns)}")
 
 
 def quarantine_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -55,7 +53,7 @@ def quarantine_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -
     the complementary filter, which needs no shuffle. Together with
     ``drop_incomplete`` it splits the input exactly.
     """
-    return df.where(any_missing(df, columns))
+    return df.where(any_missing_sql(df, columns))
 
 
 def filter_null(df: DataFrame, column: str) -> DataFrame:

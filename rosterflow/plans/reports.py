@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.casts import cast_to
+from rosterflow.functions.casts import cast_sql
 from rosterflow.functions.fields import comma_pieces
-from rosterflow.functions.missing import any_missing, is_missing, missing_column_names
+from rosterflow.functions.missing import any_missing_sql, is_missing_sql, missing_column_names
+from rosterflow.functions.sql import sql_name, sql_string
 from rosterflow.operators.aggregates import (
     column_minima,
     count_by,
@@ -82,25 +83,21 @@ def uncastable_values_report(spark: SparkSession, source: str) -> DataFrame:
     complete = sub.complete_from_raw(sub.read_students(spark, source))
     types = {f.name: f.dataType for f in complete.schema.fields}
     wanted = {f.name: f.dataType for f in S.CLEAN_STUDENTS.fields}
-    failures = F.array(
-        *[
-            F.when(
-                F.col(c).isNotNull() & cast_to(F.col(c), types[c], wanted[c]).isNull(),
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")),
-            )
-            for c in CAST_COLUMNS
-        ]
+    failures = ", ".join(
+        f"CASE WHEN {sql_name(c)} IS NOT NULL AND ({cast_sql(c, types[c], wanted[c])}) IS NULL "
+        f"THEN named_struct('column_name', {sql_string(c)}, 'value', CAST({sql_name(c)} AS STRING)) END"
+        for c in CAST_COLUMNS
     )
-    failed = complete.select(F.explode(F.array_compact(failures)).alias("f")).select("f.*")
+    failed = complete.selectExpr(f"explode(array_compact(array({failures}))) AS f").select("f.*")
     per_value = failed.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("column_name").agg(
         F.sum("n").alias("failed_rows"), F.count(F.lit(1)).alias("distinct_failed_values")
     )
     names = spark.createDataFrame([(c,) for c in CAST_COLUMNS], "column_name string")
-    return names.join(per_column, "column_name", "left").select(
+    return names.join(per_column, "column_name", "left").selectExpr(
         "column_name",
-        F.coalesce("failed_rows", F.lit(0)).cast("bigint").alias("failed_rows"),
-        F.coalesce("distinct_failed_values", F.lit(0)).cast("bigint").alias("distinct_failed_values"),
+        "CAST(coalesce(failed_rows, 0) AS BIGINT) AS failed_rows",
+        "CAST(coalesce(distinct_failed_values, 0) AS BIGINT) AS distinct_failed_values",
     )
 
 
@@ -209,12 +206,12 @@ def study_minima(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """Raw, clean and quarantined row counts and distinct uuids, in one pass."""
     parsed = sub.with_parsed_contact(sub.read_students(spark, source))
-    missing = ~sub.is_complete(parsed)
-    return parsed.agg(
-        F.count(F.lit(1)).cast("bigint").alias("input_rows"),
-        F.count_if(~missing).cast("bigint").alias("clean_rows"),
-        F.count_if(missing).cast("bigint").alias("quarantined_rows"),
-        F.countDistinct("uuid").cast("bigint").alias("distinct_uuids"),
+    complete = sub.is_complete_sql()
+    return parsed.selectExpr(
+        "CAST(count(1) AS BIGINT) AS input_rows",
+        f"CAST(count_if({complete}) AS BIGINT) AS clean_rows",
+        f"CAST(count_if(NOT ({complete})) AS BIGINT) AS quarantined_rows",
+        "CAST(count(DISTINCT uuid) AS BIGINT) AS distinct_uuids",
     )
 
 
@@ -248,38 +245,31 @@ def eda_profile_students(spark: SparkSession, source: str) -> DataFrame:
     flat = sub.flat_students_of(spark, source)
     text_types = {f.name: f.dataType for f in flat.schema.fields}
     clean_types = {f.name: f.dataType for f in S.CLEAN_STUDENTS.fields}
-    complete = ~any_missing(flat, S.STUDENT_COLUMNS)
-    staged = flat.select(
-        complete.alias("_complete"),
-        *[F.col(c).alias(f"t{i}") for i, c in enumerate(S.STUDENT_COLUMNS)],
-        *[
-            cast_to(F.col(c), text_types[c], clean_types[c]).alias(f"c{i}")
-            for i, c in enumerate(S.STUDENT_COLUMNS)
-        ],
+    staged = flat.selectExpr(
+        f"NOT {any_missing_sql(flat, S.STUDENT_COLUMNS)} AS _complete",
+        *[f"{sql_name(c)} AS t{i}" for i, c in enumerate(S.STUDENT_COLUMNS)],
+        *[f"{cast_sql(c, text_types[c], clean_types[c])} AS c{i}" for i, c in enumerate(S.STUDENT_COLUMNS)],
     )
     aggs = []
-    entries = []
+    entries = {"all": [], "quarantined": [], "clean": []}
     for i, c in enumerate(S.STUDENT_COLUMNS):
-        text_missing = is_missing(f"t{i}", text_types[c])
+        text_missing = is_missing_sql(f"t{i}", text_types[c])
         aggs += [
-            F.count_if(text_missing).alias(f"a{i}"),
-            F.count_if(~F.col("_complete") & text_missing).alias(f"q{i}"),
-            F.count_if(F.col("_complete") & is_missing(f"c{i}", clean_types[c])).alias(f"k{i}"),
-        ]
-        entries += [("all", c, f"a{i}"), ("quarantined", c, f"q{i}"), ("clean", c, f"k{i}")]
-    entries.sort(key=lambda e: ["all", "quarantined", "clean"].index(e[0]))
-    measured = staged.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(stage).alias("stage"),
-                F.lit(c).alias("column_name"),
-                F.col(m).cast("bigint").alias("missing_count"),
-            )
-            for stage, c, m in entries
+            f"count_if({text_missing}) AS a{i}",
+            f"count_if(NOT _complete AND {text_missing}) AS q{i}",
+            f"count_if(_complete AND {is_missing_sql(f'c{i}', clean_types[c])}) AS k{i}",
         ]
+        entries["all"].append((c, f"a{i}"))
+        entries["quarantined"].append((c, f"q{i}"))
+        entries["clean"].append((c, f"k{i}"))
+    measured = staged.agg(*[F.expr(a) for a in aggs])
+    rows = ", ".join(
+        f"named_struct('stage', {sql_string(stage)}, 'column_name', {sql_string(c)}, "
+        f"'missing_count', CAST({m} AS BIGINT))"
+        for stage, pairs in entries.items()
+        for c, m in pairs
     )
-    return measured.select(F.inline(rows))
+    return measured.selectExpr(f"inline(array({rows}))")
 
 
 __all__ = [

@@ -9,8 +9,6 @@ for later study). Every input row lands in exactly one of the two.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from rosterflow.functions.fields import (
     split_piece,
     year_prefix,
 )
+from rosterflow.functions.sql import sql_name
 from rosterflow.operators.aggregates import dedup_rows
 from rosterflow.operators.projection import conform, drop_incomplete, quarantine_incomplete
 from rosterflow.plans import schemas as S
@@ -54,8 +53,8 @@ def with_parsed_contact(raw: DataFrame, column: str = "_contact") -> DataFrame:
     text again.
     """
     candidates = json_object_candidates("contact_info", ["mailing_address", "email"])
-    once = raw.select("*", F.explode(F.array(candidates)).alias("_candidates"))
-    return once.withColumn(column, single_object("_candidates")).drop("_candidates")
+    once = raw.select(*raw.columns, F.explode(F.array(candidates)).alias("_candidates"))
+    return once.select(*raw.columns, single_object("_candidates").alias(column))
 
 
 def with_contact(raw: DataFrame) -> DataFrame:
@@ -65,20 +64,25 @@ def with_contact(raw: DataFrame) -> DataFrame:
     each is NULL when its key is absent or JSON null.
     """
     parsed = with_parsed_contact(raw)
-    return parsed.withColumn("mailing_address", F.col("_contact.mailing_address")).withColumn(
-        "email_address", F.col("_contact.email")
-    ).drop("_contact")
+    return parsed.select(
+        *raw.columns,
+        F.col("_contact.mailing_address").alias("mailing_address"),
+        F.col("_contact.email").alias("email_address"),
+    )
 
 
-def with_address_parts(df: DataFrame, column: str = "mailing_address") -> DataFrame:
-    """Add street, city, state, zipcode: pieces 1-4 of the address cut at commas.
+def address_parts(column: str = "mailing_address") -> list:
+    """street, city, state, zipcode: pieces 1-4 of the address cut at commas.
 
     Pieces are untrimmed, a missing piece is '', pieces after the 4th are
     dropped, and a NULL address gives four NULLs.
     """
-    return df.select(
-        "*", *[split_piece(column, ",", i + 1).alias(p) for i, p in enumerate(ADDRESS_PARTS)]
-    )
+    return [split_piece(column, ",", i + 1).alias(p) for i, p in enumerate(ADDRESS_PARTS)]
+
+
+def with_address_parts(df: DataFrame, column: str = "mailing_address") -> DataFrame:
+    """Add the four address pieces of ``column``."""
+    return df.select("*", *address_parts(column))
 
 
 def with_birth_year(df: DataFrame) -> DataFrame:
@@ -87,11 +91,14 @@ def with_birth_year(df: DataFrame) -> DataFrame:
 
 
 def derive(parsed: DataFrame) -> DataFrame:
-    """The fourteen flattened columns from rows carrying their parsed contact."""
-    contact = parsed.withColumn("mailing_address", F.col("_contact.mailing_address")).withColumn(
-        "email_address", F.col("_contact.email")
-    ).drop("_contact")
-    return with_birth_year(with_address_parts(contact)).select(*S.STUDENT_COLUMNS)
+    """The fourteen flattened columns from rows carrying their parsed contact, in one select."""
+    derived = {
+        "birth_year": year_prefix("dob").alias("birth_year"),
+        "email_address": F.col("_contact.email").alias("email_address"),
+    }
+    for i, part in enumerate(ADDRESS_PARTS):
+        derived[part] = split_piece("_contact.mailing_address", ",", i + 1).alias(part)
+    return parsed.select(*[derived.get(c, F.col(c)) for c in S.STUDENT_COLUMNS])
 
 
 def flatten(raw: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def flatten(raw: DataFrame) -> DataFrame:
 _COPIED = ["uuid", "name", "dob", "sex", "job_id", "num_course_taken", "current_career_path_id", "time_spent_hrs"]
 
 
-def is_complete(parsed: DataFrame) -> F.Column:
+def is_complete_sql() -> str:
     """True when the flattened row would have no NULL, tested before flattening.
 
     Every flattened column is NULL exactly when its base is: birth year when
@@ -111,9 +118,8 @@ def is_complete(parsed: DataFrame) -> F.Column:
     end is ''), email when the parsed email is. So the test reads ten base
     values instead of cutting the address first.
     """
-    tests = [F.col(c).isNotNull() for c in _COPIED]
-    tests += [F.col("_contact.mailing_address").isNotNull(), F.col("_contact.email").isNotNull()]
-    return reduce(lambda a, b: a & b, tests)
+    present = [*_COPIED, "_contact.mailing_address", "_contact.email"]
+    return " AND ".join(f"{sql_name(c)} IS NOT NULL" for c in present)
 
 
 def complete_rows(flat: DataFrame) -> DataFrame:
@@ -133,14 +139,12 @@ def quarantine(flat: DataFrame) -> DataFrame:
 
 def complete_from_raw(raw: DataFrame) -> DataFrame:
     """``complete_rows(flatten(raw))``, filtering before the address is cut."""
-    parsed = with_parsed_contact(raw)
-    return derive(parsed.where(is_complete(parsed)))
+    return derive(with_parsed_contact(raw).where(is_complete_sql()))
 
 
 def incomplete_from_raw(raw: DataFrame) -> DataFrame:
     """``quarantine(flatten(raw))``, filtering before the address is cut."""
-    parsed = with_parsed_contact(raw)
-    return derive(parsed.where(~is_complete(parsed)))
+    return derive(with_parsed_contact(raw).where(f"NOT ({is_complete_sql()})"))
 
 
 def prepare_subscribers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

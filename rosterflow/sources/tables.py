@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterflow.functions.casts import cast_to
+from rosterflow.functions.casts import cast_sql
+from rosterflow.functions.sql import sql_name
 
 
 def is_jdbc(source: str) -> bool:
@@ -33,9 +33,9 @@ def name_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
             f"expected {len(schema.fields)} columns, found {len(df.columns)}: {df.columns}"
         )
     stored = df.schema.fields
-    return df.select(
+    return df.selectExpr(
         *[
-            cast_to(F.col(f"`{stored[i].name}`"), stored[i].dataType, field.dataType).alias(field.name)
+            f"{cast_sql(stored[i].name, stored[i].dataType, field.dataType)} AS {sql_name(field.name)}"
             for i, field in enumerate(schema.fields)
         ]
     )
