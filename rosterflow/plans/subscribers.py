@@ -28,7 +28,12 @@ ADDRESS_PARTS = ["street", "city", "state", "zipcode"]
 
 
 def read_students(spark: SparkSession, source: str, **options) -> DataFrame:
-    """Raw learner rows: nine columns named by position, declared types."""
+    """Raw learner rows: nine columns named by position, declared types.
+
+    The learner table carries the heavy per-row work (JSON parsing, casts),
+    so an input in fewer splits than cores is spread over them first.
+    """
+    options.setdefault("spread", True)
     return scan_table(spark, source, S.STUDENTS_TABLE, S.RAW_STUDENTS, **options)
 
 

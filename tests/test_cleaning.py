@@ -128,13 +128,25 @@ def test_student_tables_join_back_with_unique_uuids(spark, data_root):
 
 
 def test_cleaning_plan_has_no_shuffle_join_or_python(spark, data_root):
-    clean, quarantined = sub.prepare_subscribers(sub.read_students(spark, f"{data_root}/sf0.001"))
+    raw = sub.read_students(spark, f"{data_root}/sf0.001", spread=False)
+    clean, quarantined = sub.prepare_subscribers(raw)
     for df in (clean, quarantined):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for node in ("Exchange", "Join", "BatchEvalPython", "ArrowEvalPython"):
             assert node not in plan
 
 
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark, data_root, workdir):
+    cores = spark.sparkContext.defaultParallelism
+    small = sub.read_students(spark, f"{data_root}/sf0.001")
+    assert small.rdd.getNumPartitions() == cores
+    spark.read.parquet(f"{data_root}/sf0.01/students.parquet").repartition(cores * 2).write.parquet(
+        f"{workdir}/students.parquet")
+    many = sub.read_students(spark, workdir)
+    assert "RoundRobinPartitioning" not in many._jdf.queryExecution().executedPlan().toString()
+    assert bag(many) == bag(sub.read_students(spark, f"{data_root}/sf0.01"))
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     df = sub.read_students(spark, f"{data_root}/sf0.001").select("uuid", "job_id").where(F.col("uuid") > 5)
     plan = df._jdf.queryExecution().executedPlan().toString()
