@@ -23,6 +23,7 @@ from rosterflow.operators.checks import (
     gate_decision,
     run_checks,
 )
+from rosterflow.operators.fields import extract_json_fields, parse_json_object, split_fields
 from rosterflow.operators.joins import attach_by_key, count_by_lookup, orphan_keys
 from rosterflow.operators.ordering import preview, sort_by
 from rosterflow.operators.projection import (
@@ -53,15 +54,18 @@ __all__ = [
     "dedup_rows",
     "distinct_keys",
     "drop_incomplete",
+    "extract_json_fields",
     "filter_null",
     "gate_decision",
     "orphan_keys",
+    "parse_json_object",
     "preview",
     "profile_missing",
     "project",
     "quarantine_incomplete",
     "run_checks",
     "sort_by",
+    "split_fields",
     "split_table",
     "stamp_load",
 ]

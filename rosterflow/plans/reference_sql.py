@@ -170,6 +170,14 @@ CAREER_PATH_ENROLMENT_SUMMARY_SQL = _with(
     "CAST(COALESCE(c.learners, 0) AS BIGINT) AS learners FROM courses p LEFT JOIN "
     "(SELECT current_career_path_id, COUNT(*) AS learners FROM clean GROUP BY 1) c "
     "ON p.career_path_id = c.current_career_path_id")
+STUDY_HOURS_BY_CAREER_PATH_SQL = _with(
+    "SELECT p.career_path_id, p.career_path_name, p.hours_to_complete, "
+    "CAST(COUNT(c.current_career_path_id) AS BIGINT) AS learners, "
+    "AVG(CAST(c.time_spent_hrs AS DOUBLE)) AS avg_time_spent_hrs, "
+    "CAST(COUNT(*) FILTER (WHERE c.time_spent_hrs >= p.hours_to_complete) AS BIGINT) "
+    "AS learners_at_or_over_length "
+    "FROM courses p LEFT JOIN clean c ON p.career_path_id = c.current_career_path_id "
+    "GROUP BY p.career_path_id, p.career_path_name, p.hours_to_complete")
 STUDENTS_BY_BIRTH_YEAR_SQL = _with(
     "SELECT birth_year, CAST(COUNT(*) AS BIGINT) AS learners FROM clean GROUP BY 1")
 STUDENTS_BY_STATE_SQL = _with("SELECT state, CAST(COUNT(*) AS BIGINT) AS learners FROM clean GROUP BY 1")

@@ -58,6 +58,31 @@ def career_path_enrolment_summary(spark: SparkSession, source: str) -> DataFrame
     )
 
 
+def study_hours_by_career_path(spark: SparkSession, source: str) -> DataFrame:
+    """Per career path: learners, their average study hours, and how many reached its length.
+
+    Every row of the course lookup appears, with zero learners when none.
+    ``avg_time_spent_hrs`` averages the non-NULL hours of clean learners on
+    the path (NULL when there are none); ``learners_at_or_over_length``
+    counts those whose hours reach the path's ``hours_to_complete``. Clean
+    rows are first counted per (path, hours) value, so the join with the
+    lookup sees one row per distinct value and a hot path cannot skew it.
+    """
+    clean = sub.clean_students_of(spark, source)
+    courses = sub.prepare_courses(sub.read_courses(spark, source))
+    per_value = clean.groupBy(
+        F.col("current_career_path_id").alias("_path"), F.col("time_spent_hrs").alias("_hours")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    joined = courses.join(per_value, F.col("career_path_id") == F.col("_path"), "left")
+    return joined.groupBy("career_path_id", "career_path_name", "hours_to_complete").agg(
+        F.expr("CAST(coalesce(sum(_n), 0) AS BIGINT) AS learners"),
+        F.expr("sum(CAST(_hours AS DOUBLE) * _n) / sum(CASE WHEN _hours IS NOT NULL THEN _n END) "
+               "AS avg_time_spent_hrs"),
+        F.expr("CAST(coalesce(sum(CASE WHEN _hours >= hours_to_complete THEN _n END), 0) AS BIGINT) "
+               "AS learners_at_or_over_length"),
+    )
+
+
 def students_by_birth_year(spark: SparkSession, source: str) -> DataFrame:
     """Clean learners per birth year; NULL (a failed cast) is a group."""
     return count_by(sub.clean_students_of(spark, source), ["birth_year"], "learners")
@@ -279,6 +304,6 @@ __all__ = [
     "preview_clean_students", "profile_missing_clean", "profile_missing_quarantine",
     "profile_missing_raw", "quarantine_by_missing_pattern", "reconcile_row_counts",
     "repeated_uuid_report", "students_by_birth_year", "students_by_sex", "students_by_state",
-    "students_per_career_path", "students_per_job_category", "study_minima",
+    "students_per_career_path", "students_per_job_category", "study_hours_by_career_path", "study_minima",
     "uncastable_values_report",
 ]

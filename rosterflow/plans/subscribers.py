@@ -12,14 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.fields import (
-    json_object_candidates,
-    single_object,
-    split_piece,
-    year_prefix,
-)
+from rosterflow.functions.fields import split_piece, year_prefix
 from rosterflow.functions.sql import sql_name
 from rosterflow.operators.aggregates import dedup_rows
+from rosterflow.operators.fields import parse_json_object, split_fields
 from rosterflow.operators.projection import conform, drop_incomplete, quarantine_incomplete
 from rosterflow.plans import schemas as S
 from rosterflow.sources.tables import scan_table
@@ -52,14 +48,9 @@ def read_target_catalog(spark: SparkSession, source: str, **options) -> DataFram
 def with_parsed_contact(raw: DataFrame, column: str = "_contact") -> DataFrame:
     """Add the parsed contact object as a struct column (NULL if not one JSON object).
 
-    The JSON is parsed exactly once per row: the parse is produced by a
-    one-element ``explode``, so later expressions and filters on its fields
-    (such as the completeness test) read the column instead of parsing the
-    text again.
+    The JSON is parsed once per row (see ``parse_json_object``).
     """
-    candidates = json_object_candidates("contact_info", ["mailing_address", "email"])
-    once = raw.select(*raw.columns, F.explode(F.array(candidates)).alias("_candidates"))
-    return once.select(*raw.columns, single_object("_candidates").alias(column))
+    return parse_json_object(raw, "contact_info", ["mailing_address", "email"], column)
 
 
 def with_contact(raw: DataFrame) -> DataFrame:
@@ -76,18 +67,13 @@ def with_contact(raw: DataFrame) -> DataFrame:
     )
 
 
-def address_parts(column: str = "mailing_address") -> list:
-    """street, city, state, zipcode: pieces 1-4 of the address cut at commas.
+def with_address_parts(df: DataFrame, column: str = "mailing_address") -> DataFrame:
+    """Add street, city, state, zipcode: pieces 1-4 of the address cut at commas.
 
     Pieces are untrimmed, a missing piece is '', pieces after the 4th are
     dropped, and a NULL address gives four NULLs.
     """
-    return [split_piece(column, ",", i + 1).alias(p) for i, p in enumerate(ADDRESS_PARTS)]
-
-
-def with_address_parts(df: DataFrame, column: str = "mailing_address") -> DataFrame:
-    """Add the four address pieces of ``column``."""
-    return df.select("*", *address_parts(column))
+    return split_fields(df, column, ",", ADDRESS_PARTS)
 
 
 def with_birth_year(df: DataFrame) -> DataFrame:
