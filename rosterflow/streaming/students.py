@@ -21,7 +21,7 @@ from rosterflow.operators.ordering import sort_by
 from rosterflow.plans import schemas as S
 from rosterflow.plans import subscribers as sub
 from rosterflow.sources.scratch import new_shared_folder
-from rosterflow.sources.tables import name_by_position, table_path
+from rosterflow.sources.tables import name_by_position, spread_small_input, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -70,21 +70,23 @@ def load_student_stream(
     """Append clean and quarantined learner rows to two sinks, exactly once.
 
     Runs until every file present at start has been processed, then stops;
-    rerun with the same checkpoint to take up files added since.
+    rerun with the same checkpoint to take up files added since. A
+    micro-batch in fewer partitions than cores is spread over them before it
+    is flattened; its flattened rows are persisted for the two writes.
     """
-    flat = sub.flatten(read_student_stream(spark, path, max_files_per_trigger))
+    raw = read_student_stream(spark, path, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        flat = sub.flatten(spread_small_input(batch.sparkSession, batch)).persist()
         try:
-            sub.clean(batch).write.mode("overwrite").parquet(f"{clean_sink}/{BATCH_COLUMN}={batch_id}")
-            sub.quarantine(batch).write.mode("overwrite").parquet(
+            sub.clean(flat).write.mode("overwrite").parquet(f"{clean_sink}/{BATCH_COLUMN}={batch_id}")
+            sub.quarantine(flat).write.mode("overwrite").parquet(
                 f"{quarantine_sink}/{BATCH_COLUMN}={batch_id}"
             )
         finally:
-            batch.unpersist()
+            flat.unpersist()
 
-    _run(flat.writeStream.foreachBatch(write_batch), checkpoint)
+    _run(raw.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_clean_sink(spark: SparkSession, clean_sink: str) -> DataFrame:
