@@ -1,4 +1,7 @@
-"""Small builders for test inputs: raw learner rows and source folders."""
+"""Small builders for test inputs: raw learner rows and source folders.
+
+Every name, address, email and id here is made up for the tests.
+"""
 
 from __future__ import annotations
 
