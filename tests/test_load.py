@@ -141,3 +141,31 @@ def test_contact_variants_in_missing_entries(spark, workdir):
     source = write_source(spark, f"{workdir}/src", rows)
     got = targets.write_target_table(spark, source, S.MISSING_DATA_ENTRIES, f"{workdir}/t", LOAD_TIME)
     assert got.count() == 3 and got.schema[S.LOADED_ON].dataType.typeName() == "timestamp"
+
+
+def test_rerun_after_a_crash_replaces_all_tables(spark, workdir):
+    source = write_source(spark, f"{workdir}/src", _good_rows())
+    target = f"{workdir}/target"
+    # a stopped earlier run left three tables, one with another schema
+    for table in (S.STUDENT_INFORMATION, S.COURSE_INFO, S.MISSING_DATA_ENTRIES):
+        write_table(spark.createDataFrame([("left over",)], "junk string"), target, table)
+    load.run_load(spark, source, target, LOAD_TIME)
+    expected = targets.source_frames(spark, source, LOAD_TIME)
+    for table in S.TARGET_TABLES:
+        back = read_table(spark, target, table)
+        assert back.columns == expected[table].columns
+        assert bag_difference(expected[table], back).count() == 0
+
+
+def test_jdbc_preflight_reports_and_keeps_unexpected_tables(spark, workdir):
+    url = f"jdbc:derby:{workdir}/db;create=true"
+    backup = spark.createDataFrame([(1, "kept")], "uuid int, note string")
+    write_table(backup, url, "student_information_backup")
+    source = write_source(spark, f"{workdir}/src", _good_rows())
+    outcome = load.run_load(spark, source, url, LOAD_TIME)
+    status = {r.table_name: (r.status, r.severity) for r in outcome.preflight}
+    assert status["student_information_backup"] == ("unexpected", "warn")
+    assert status[S.STUDENT_INFORMATION] == ("absent", "info")
+    assert bag(read_table(spark, url, "student_information_backup")) == [(1, "kept")]
+    again = load.run_load(spark, source, url, LOAD_TIME)
+    assert {r.table_name: r.status for r in again.preflight}[S.STUDENT_INFORMATION] == "present"
