@@ -33,10 +33,17 @@ def read_student_stream(
 
     ``path`` may be one file or a folder of files. The stored column names
     are taken from the files' own schema (no value is inspected), then
-    columns are named by position with declared types.
+    columns are named by position with declared types. A stream over one
+    file gets every micro-batch as a single split, so its rows are spread
+    over the cores; a folder's batches carry as many splits as files and
+    are left as they are.
     """
-    stored = spark.read.parquet(path).schema
+    stored_files = spark.read.parquet(path)
+    stored = stored_files.schema
     path = path.rstrip("/")
+    single_file = [f.rstrip("/").split(":", 1)[-1].lstrip("/") for f in stored_files.inputFiles()] == [
+        path.split(":", 1)[-1].lstrip("/")
+    ]
     parent = path.rsplit("/", 1)[0]
     # A plain path makes the file source use it as the base folder, which a
     # single file cannot be; an exact glob (last letter as a class) keeps the
@@ -45,7 +52,10 @@ def read_student_stream(
     reader = spark.readStream.schema(stored).option("basePath", parent)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return name_by_position(reader.parquet(pattern), S.RAW_STUDENTS)
+    stream = reader.parquet(pattern)
+    if single_file:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return name_by_position(stream, S.RAW_STUDENTS)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
