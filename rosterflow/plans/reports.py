@@ -1,8 +1,8 @@
 """Reports over the learner table and its lookups.
 
-Counts are hash aggregations with a map-side partial step, so a hot key (one
-job held by a tenth of all learners, one path by a fifth) is combined inside
-each task before the shuffle. Where a count meets a lookup, the facts are
+Counts are hash aggregations with a map-side partial step, so a hot key, even
+one held by a third of all learners, is combined inside each task before the
+shuffle. Where a count meets a lookup, the facts are
 counted per key first and only the per-key result is joined.
 """
 

@@ -34,14 +34,17 @@ def read_students(spark: SparkSession, source: str, **options) -> DataFrame:
 
 
 def read_courses(spark: SparkSession, source: str, **options) -> DataFrame:
+    """Career-path lookup: career_path_id, career_path_name, hours_to_complete."""
     return scan_table(spark, source, S.COURSES_TABLE, S.COURSES, **options)
 
 
 def read_jobs(spark: SparkSession, source: str, **options) -> DataFrame:
+    """Job-category lookup: job_id, job_category, avg_salary (rows may repeat)."""
     return scan_table(spark, source, S.JOBS_TABLE, S.JOBS, **options)
 
 
 def read_target_catalog(spark: SparkSession, source: str, **options) -> DataFrame:
+    """Objects already in a folder target: table_name, table_kind, created_at."""
     return scan_table(spark, source, S.CATALOG_TABLE, S.TARGET_CATALOG, **options)
 
 
