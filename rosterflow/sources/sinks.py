@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.sources.tables import is_jdbc
+from rosterflow.sources.tables import is_jdbc, jdbc_table_name
 
 
 def target_path(folder: str, table: str) -> str:
@@ -19,11 +19,6 @@ def target_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}"
 
 
-def jdbc_table_name(table: str) -> str:
-    """Quoted identifier, so the database keeps the exact (lower-case) name."""
-    return '"' + table.replace('"', '""') + '"'
-
-
 def limit_writers(df: DataFrame, n: int = 1) -> DataFrame:
     """Exactly n tasks write the table (a shuffle into n partitions).
 

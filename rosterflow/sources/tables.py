@@ -21,6 +21,16 @@ def is_jdbc(source: str) -> bool:
     return source.startswith("jdbc:")
 
 
+def jdbc_table_name(table: str) -> str:
+    """Quoted identifier, so the database keeps and matches the exact name.
+
+    A name the caller already quoted is used as given.
+    """
+    if table.startswith('"'):
+        return table
+    return '"' + table.replace('"', '""') + '"'
+
+
 def table_path(folder: str, table: str) -> str:
     """Location of one Parquet table inside a folder of tables."""
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -80,11 +90,11 @@ def scan_table(
         props = dict(jdbc_properties or {})
         if partition_column is not None:
             raw = spark.read.jdbc(
-                source, table, column=partition_column, lowerBound=lower_bound,
+                source, jdbc_table_name(table), column=partition_column, lowerBound=lower_bound,
                 upperBound=upper_bound, numPartitions=num_partitions, properties=props,
             )
         else:
-            raw = spark.read.jdbc(source, table, properties=props)
+            raw = spark.read.jdbc(source, jdbc_table_name(table), properties=props)
     else:
         raw = spark.read.parquet(table_path(source, table))
     if spread:

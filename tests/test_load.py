@@ -169,3 +169,20 @@ def test_jdbc_preflight_reports_and_keeps_unexpected_tables(spark, workdir):
     assert bag(read_table(spark, url, "student_information_backup")) == [(1, "kept")]
     again = load.run_load(spark, source, url, LOAD_TIME)
     assert {r.table_name: r.status for r in again.preflight}[S.STUDENT_INFORMATION] == "present"
+
+
+def test_sources_read_over_jdbc_in_parallel_ranges(spark, workdir):
+    folder = write_source(spark, f"{workdir}/src", _good_rows())
+    url = f"jdbc:derby:{workdir}/sourcedb;create=true"
+    for table in ("students", "courses", "student_jobs", "target_catalog"):
+        write_table(spark.read.parquet(f"{folder}/{table}.parquet"), url, table)
+    from rosterflow.plans import subscribers as sub
+
+    ranged = sub.read_students(spark, url, partition_column="uuid", lower_bound=1, upper_bound=32,
+                               num_partitions=4, spread=False)
+    assert ranged.rdd.getNumPartitions() == 4
+    assert bag(ranged) == bag(sub.read_students(spark, folder))
+    outcome = load.run_load(spark, url, f"{workdir}/target", LOAD_TIME,
+                            existing=sub.read_target_catalog(spark, folder))
+    assert outcome.load_allowed and len(outcome.written) == 7
+    assert read_table(spark, f"{workdir}/target", S.STUDENT_INFORMATION).count() == 31
