@@ -35,10 +35,24 @@ def json_object_candidates(column: ColumnOrName, fields: Sequence[str]) -> Colum
     return F.from_json(F.concat(F.lit("["), _col(column), F.lit("]")), schema)
 
 
-def single_object(candidates: ColumnOrName) -> Column:
-    """The parsed object when the text held exactly one; NULL otherwise."""
+def ends_like_object(column: ColumnOrName) -> Column:
+    """True when the text, without trailing JSON whitespace, ends with '}'."""
+    c = _col(column)
+    return F.rtrim(F.translate(c, "\t\n\r", "   ")).endswith("}")
+
+
+def single_object(candidates: ColumnOrName, text: ColumnOrName | None = None) -> Column:
+    """The parsed object when the text held exactly one; NULL otherwise.
+
+    With ``text``, the original text must also end with '}' (after trailing
+    whitespace): the array parse stops at the first complete array, so a
+    text such as ``{"a": 1}]`` would otherwise read as one object.
+    """
     c = _col(candidates)
-    return F.when(F.size(c) == 1, F.get(c, 0))
+    valid = F.size(c) == 1
+    if text is not None:
+        valid = valid & ends_like_object(text)
+    return F.when(valid, F.get(c, 0))
 
 
 def json_object_fields(column: ColumnOrName, fields: Sequence[str]) -> Column:
@@ -52,9 +66,9 @@ def json_object_fields(column: ColumnOrName, fields: Sequence[str]) -> Column:
     The text is parsed as the only element of a JSON array: trailing text,
     a second object, a bare scalar or ``null`` then make the array invalid
     or give it a non-object element, which a plain ``from_json`` would
-    accept.
+    accept; the text must also end with '}'.
     """
-    return single_object(json_object_candidates(column, fields))
+    return single_object(json_object_candidates(column, fields), column)
 
 
 def split_piece(name: str, delimiter: str, index: int) -> Column:

@@ -24,7 +24,7 @@ def parse_json_object(
     """
     candidates = json_object_candidates(column, fields)
     once = df.select(*df.columns, F.explode(F.array(candidates)).alias(_CANDIDATES))
-    return once.select(*df.columns, single_object(_CANDIDATES).alias(into))
+    return once.select(*df.columns, single_object(_CANDIDATES, column).alias(into))
 
 
 def extract_json_fields(
