@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import chat, packing, quality, sharding
+from rosterflow.llm import chat, language, packing, quality, secrets, sharding, simhash, toxicity
 from rosterflow.sources.tables import table_path
 
 
@@ -51,3 +51,49 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     ledger = quality.quality_ledger(read(spark, folder, "documents"))
     base = quality.rule_mask(*quality.POLICIES[1])
     return quality.apply_policy(ledger.withColumn("base_failed", quality.failed(base)), max(quality.POLICIES))
+
+
+def id_remainder(divisor: int) -> Column:
+    """CRC-32 of the document id as text, modulo ``divisor``; splits documents into folds."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity, with a tagger that has not seen a fifth of the labels."""
+    docs, held_out = read(spark, folder, "documents"), id_remainder(5) == 0
+    tagger = toxicity.train_tagger(docs, read(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), tagger.score(F.col("text")).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                         "found.spans")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Identify every document's language, with a model that has not seen a third of the documents."""
+    docs, held_out = read(spark, folder, "documents"), id_remainder(3) == 1
+    model = language.train_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits_per_byte")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose fingerprints chains of two or fewer differing bits join."""
+    groups = simhash.near_duplicates(read(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document; count and fingerprint those of the three base kinds."""
+    scanner = secrets.SecretScanner()
+    found = read(spark, folder, "documents").select("doc_id", scanner.find(F.col("text")).alias("found"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, base),
+        F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
