@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import chat, language, packing, quality, secrets, sharding, simhash, toxicity
+from rosterflow.llm import chat, language, neighbours, packing, quality, secrets, segmentation, sharding, simhash, toxicity
 from rosterflow.sources.tables import table_path
 
 
@@ -97,3 +97,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *map(number, base),
         F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector id, among all vectors."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def segmented_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best segmentations of every document into vocabulary pieces."""
+    return segmentation.segment_documents(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))

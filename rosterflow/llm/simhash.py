@@ -205,3 +205,14 @@ def near_duplicates(
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("point", "component_id")
     return hashed.join(groups, "point").select(F.col("id").alias(id_column), F.col("point").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
+    """The documents, with one left of each group of near duplicates: the one with the smallest id.
+
+    All columns stay. Rows without an id cannot be told apart and are kept, as
+    are rows that repeat the id of a kept one. Takes the options of
+    ``near_duplicates``.
+    """
+    repeated = near_duplicates(docs, id_column, text_column, **options).where(F.col(id_column) != F.col("component_id"))
+    return docs.join(repeated.select(id_column), id_column, "left_anti").select(docs.columns)
