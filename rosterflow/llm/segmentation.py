@@ -53,6 +53,8 @@ class Pieces:
         self.longest = max(map(len, self.pieces))
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.missing = min(s for _, s in self.pieces.values() if s > -1e8) - 10
+        # ASCII characters are bytes themselves, so those without a piece have one in their byte.
+        self.pieces |= {chr(b): (self.byte[b], self.missing) for b in range(128) if chr(b) not in self.pieces}
         self.best: dict[str, tuple[bytes, float, float]] = {}  # ids, score, cost of the second best
         self.several = lru_cache(maxsize=100_000)(self.search)
         texts = list(self.pieces)
@@ -105,7 +107,12 @@ class Pieces:
         text = "".join(short)
         lengths = np.array(list(map(len, short)), np.int64)
         begins = np.cumsum(lengths) - lengths
-        sums, inverse = self.sums(text) if text else (None, None)
+        slots = np.full((self.longest + 1, len(text)), -1, np.int32)  # by size and start, the piece that stands there
+        if text:
+            sums, inverse = self.sums(text)
+            for size in range(1, min(self.longest, len(text)) + 1):
+                places = len(text) - size + 1
+                slots[size, :places] = self.table.find((sums[size:] - sums[:places]) * inverse[:places])
         width = int(lengths.max(initial=0)) + 1
         first, second = np.full((2, len(short), width), -np.inf)
         first[:, 0] = 0
@@ -115,12 +122,11 @@ class Pieces:
             n = int(np.searchsorted(-lengths, -end, side="right"))
             one, two = np.full((2, n), -np.inf)
             for size in range(1, min(end, self.longest) + 1):
-                start = begins[:n] + end - size
-                slots = self.table.find(self.hashes(sums, inverse, start, start + size))
+                piece = slots[size][begins[:n] + end - size]
                 if size == 1:
-                    odd[:n] |= slots < 0
-                at = np.flatnonzero(slots >= 0)
-                number, score = self.table.rows[slots[at]].astype(np.float64).T
+                    odd[:n] |= piece < 0
+                at = np.flatnonzero(piece >= 0)
+                number, score = self.table.rows[piece[at]].astype(np.float64).T
                 better, other = first[at, end - size] + score, second[at, end - size] + score
                 wins = better > one[at]
                 two[at] = np.maximum(np.where(wins, one[at], better), np.maximum(two[at], other))
