@@ -1,7 +1,6 @@
 """Column expressions: JSON fields, delimited pieces, lenient casts, missing tests."""
 
 from rosterflow.functions.casts import (
-    cast_to,
     decimal_float,
     lenient_integer,
     strict_iso_date,
@@ -12,11 +11,9 @@ from rosterflow.functions.fields import (
     split_piece,
     year_prefix,
 )
-from rosterflow.functions.missing import any_missing, is_missing, missing_column_names
+from rosterflow.functions.missing import is_missing, missing_column_names
 
 __all__ = [
-    "any_missing",
-    "cast_to",
     "comma_pieces",
     "decimal_float",
     "is_missing",

@@ -114,8 +114,3 @@ def cast_sql(name: str, source: T.DataType, target: T.DataType) -> str:
     if source == target:
         return col
     return f"try_cast({col} AS {target.simpleString()})"
-
-
-def cast_to(name: str, source: T.DataType, target: T.DataType) -> Column:
-    """``cast_sql`` as a Column."""
-    return F.expr(cast_sql(name, source, target))

@@ -17,6 +17,9 @@ from rosterflow.functions.sql import sql_name, sql_string
 
 ColumnOrName = Column | str
 
+#: What the JSON standard does not allow.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,26 +35,23 @@ def json_object_candidates(column: ColumnOrName, fields: Sequence[str]) -> Colum
     schema = T.ArrayType(
         T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     )
-    return F.from_json(F.concat(F.lit("["), _col(column), F.lit("]")), schema)
-
-
-def ends_like_object(column: ColumnOrName) -> Column:
-    """True when the text, without trailing JSON whitespace, ends with '}'."""
-    c = _col(column)
-    return F.rtrim(F.translate(c, "\t\n\r", "   ")).endswith("}")
+    return F.from_json(F.concat(F.lit("["), _col(column), F.lit("]")), schema, STRICT)
 
 
 def single_object(candidates: ColumnOrName, text: ColumnOrName | None = None) -> Column:
     """The parsed object when the text held exactly one; NULL otherwise.
 
-    With ``text``, the original text must also end with '}' (after trailing
-    whitespace): the array parse stops at the first complete array, so a
-    text such as ``{"a": 1}]`` would otherwise read as one object.
+    The array parse stops at the first complete array, so a text such as
+    ``{"a": 1}]`` would read as one object. With ``text``, an original text
+    that holds a ``]`` must therefore also parse as the value of an object's
+    key: text that closes the array early breaks the object.
     """
     c = _col(candidates)
     valid = F.size(c) == 1
     if text is not None:
-        valid = valid & ends_like_object(text)
+        original = _col(text)
+        value = F.from_json(F.concat(F.lit('{"v":'), original, F.lit("}")), "v string", STRICT)["v"]
+        valid = valid & (~original.contains("]") | value.isNotNull())
     return F.when(valid, F.get(c, 0))
 
 
@@ -66,7 +66,7 @@ def json_object_fields(column: ColumnOrName, fields: Sequence[str]) -> Column:
     The text is parsed as the only element of a JSON array: trailing text,
     a second object, a bare scalar or ``null`` then make the array invalid
     or give it a non-object element, which a plain ``from_json`` would
-    accept; the text must also end with '}'.
+    accept; ``single_object`` rules out text that closes the array early.
     """
     return single_object(json_object_candidates(column, fields), column)
 

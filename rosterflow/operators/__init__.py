@@ -6,7 +6,6 @@ They take column names and know nothing about subscribers.
 from rosterflow.operators.aggregates import (
     column_minima,
     count_by,
-    count_rows,
     dedup_rows,
     distinct_keys,
     profile_missing,
@@ -15,7 +14,6 @@ from rosterflow.operators.checks import (
     REPORT_SCHEMA,
     GateFailed,
     check_foreign_key,
-    check_non_empty,
     check_non_negative,
     check_not_null,
     check_schema,
@@ -30,7 +28,6 @@ from rosterflow.operators.projection import (
     conform,
     drop_incomplete,
     filter_null,
-    project,
     quarantine_incomplete,
     split_table,
     stamp_load,
@@ -41,7 +38,6 @@ __all__ = [
     "GateFailed",
     "attach_by_key",
     "check_foreign_key",
-    "check_non_empty",
     "check_non_negative",
     "check_not_null",
     "check_schema",
@@ -50,7 +46,6 @@ __all__ = [
     "conform",
     "count_by",
     "count_by_lookup",
-    "count_rows",
     "dedup_rows",
     "distinct_keys",
     "drop_incomplete",
@@ -61,7 +56,6 @@ __all__ = [
     "parse_json_object",
     "preview",
     "profile_missing",
-    "project",
     "quarantine_incomplete",
     "run_checks",
     "sort_by",

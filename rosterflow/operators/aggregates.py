@@ -52,9 +52,3 @@ def distinct_keys(df: DataFrame, column: str) -> DataFrame:
 def column_minima(df: DataFrame, columns: Sequence[str], prefix: str = "min_") -> DataFrame:
     """Global minimum per column, ignoring NULL; NULL on an empty table."""
     return df.agg(*[F.min(c).alias(f"{prefix}{c}") for c in columns])
-
-
-def count_rows(df: DataFrame, condition: Column | None = None, name: str = "rows") -> DataFrame:
-    """Global row count, optionally of rows meeting a condition."""
-    measure = F.count(F.lit(1)) if condition is None else F.count_if(condition)
-    return df.agg(measure.cast("bigint").alias(name))

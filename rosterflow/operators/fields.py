@@ -44,11 +44,12 @@ def extract_json_fields(
 
 
 def split_fields(
-    df: DataFrame, column: str, delimiter: str, names: Sequence[str]
+    df: DataFrame, column: str, delimiter: str, names: Sequence[str], trim: bool = False
 ) -> DataFrame:
     """Add the first len(names) pieces of ``column`` cut at every delimiter.
 
-    Pieces are untrimmed; a piece past the end is ''; pieces beyond the last
+    Pieces are untrimmed unless ``trim`` is set; a piece past the end is ''; pieces beyond the last
     name are dropped; a NULL value gives NULL pieces.
     """
-    return df.select("*", *[split_piece(column, delimiter, i + 1).alias(n) for i, n in enumerate(names)])
+    pieces = [split_piece(column, delimiter, i + 1) for i in range(len(names))]
+    return df.select("*", *[(F.trim(p) if trim else p).alias(n) for p, n in zip(pieces, names)])

@@ -18,17 +18,6 @@ from rosterflow.functions.missing import any_missing_sql
 from rosterflow.functions.sql import sql_name
 
 
-def project(df: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Select, reorder and rename columns.
-
-    A sequence keeps those columns in that order; a mapping of
-    ``source -> target`` also renames them.
-    """
-    if isinstance(columns, Mapping):
-        return df.select(*[F.col(s).alias(t) for s, t in columns.items()])
-    return df.select(*columns)
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast each declared column to its type, in declared order, in one select.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.aggregates import dedup_rows
-from rosterflow.operators.joins import attach_by_key
 from rosterflow.operators.projection import conform, filter_null
 from rosterflow.plans import schemas as S
 from rosterflow.plans import subscribers as sub
@@ -78,20 +77,6 @@ def dedup_student_rows(spark: SparkSession, source: str) -> DataFrame:
     return dedup_rows(sub.read_students(spark, source))
 
 
-def attach_contact_by_uuid(spark: SparkSession, source: str) -> DataFrame:
-    """The original flattening's self-join on uuid, kept as a diagnostic.
-
-    Rows without contact_info are joined with the contact fields extracted
-    per uuid. A uuid held by n rows gives n x n rows, mixing the contact
-    details of repeated learners; the cleaning steps derive the fields in
-    place instead and do not have this defect.
-    """
-    raw = sub.read_students(spark, source)
-    left = raw.drop("contact_info")
-    right = sub.with_contact(raw).select("uuid", "mailing_address", "email_address")
-    return attach_by_key(left, right, "uuid", "uuid")
-
-
 def prepare_courses(spark: SparkSession, source: str) -> DataFrame:
     """Career-path lookup as loaded."""
     return sub.prepare_courses(sub.read_courses(spark, source))
@@ -103,7 +88,7 @@ def prepare_jobs(spark: SparkSession, source: str) -> DataFrame:
 
 
 __all__ = [
-    "attach_contact_by_uuid", "clean_students", "complete_student_rows",
+    "clean_students", "complete_student_rows",
     "conform_student_types", "dedup_student_rows", "derive_birth_year",
     "extract_contact_fields", "flatten_students", "prepare_courses", "prepare_jobs",
     "quarantine_students", "scan_students", "split_mailing_address",

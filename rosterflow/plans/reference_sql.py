@@ -153,9 +153,16 @@ CLEAN_STUDENTS_SQL = _with("SELECT * FROM clean")
 QUARANTINE_STUDENTS_SQL = _with("SELECT * FROM quarantined")
 STUDENTS_WITH_NULL_JOB_ID_SQL = _with("SELECT * FROM flat WHERE job_id IS NULL")
 DEDUP_STUDENT_ROWS_SQL = _with("SELECT DISTINCT * EXCLUDE (cj) FROM contact")
-ATTACH_CONTACT_BY_UUID_SQL = _with(
-    "SELECT s.uuid, s.name, s.dob, s.sex, s.job_id, s.num_course_taken, s.current_career_path_id, "
-    "s.time_spent_hrs, f.mailing_address, f.email_address FROM students s JOIN fields f ON s.uuid = f.uuid")
+STUDENTS_WITH_CAREER_PATH_SQL = _with(
+    "SELECT c.*, p.career_path_name, p.hours_to_complete FROM clean c "
+    "JOIN courses p ON c.current_career_path_id = p.career_path_id")
+MAILING_LIST_SQL = _with(
+    "SELECT DISTINCT uuid, name, trim(street, ' ') AS street, trim(city, ' ') AS city, trim(state, ' ') AS state, "
+    "trim(zipcode, ' ') AS zipcode FROM complete")
+LEARNERS_SHARING_EMAIL_SQL = _with(
+    "SELECT email, uuid, learners FROM (SELECT DISTINCT lower(trim(email_address, ' ')) AS email, uuid FROM fields) e "
+    "JOIN (SELECT lower(trim(email_address, ' ')) AS email, CAST(COUNT(DISTINCT uuid) AS BIGINT) AS learners "
+    "FROM fields GROUP BY 1) n USING (email) WHERE email <> '' AND learners > 1")
 PREPARE_COURSES_SQL = "SELECT career_path_id, career_path_name, hours_to_complete FROM courses"
 PREPARE_JOBS_SQL = "SELECT DISTINCT job_id, job_category, avg_salary FROM student_jobs"
 
@@ -246,9 +253,6 @@ CHECK_NOT_NULL_COURSES_SQL = _report(_nulls("courses", "courses", ["career_path_
 CHECK_NOT_NULL_JOBS_SQL = _with(_report(_nulls("jobs", "jobs", ["job_id", "job_category", "avg_salary"])))
 CHECK_NOT_NULL_STUDENTS_SQL = _with(_report(_nulls("clean", "students", COLUMNS)))
 CHECK_NON_NEGATIVE_STUDY_SQL = _with(_report(NON_NEGATIVE_ROWS))
-CHECK_STUDENT_SCHEMA_SQL = _report(STUDENT_SCHEMA_ROWS)
-CHECK_QUARANTINE_SCHEMA_SQL = _report(
-    [("schema", f"quarantine.{c}", "0" if c in TEXT_COLUMNS else "1", "error") for c in COLUMNS])
 CHECK_JOB_FOREIGN_KEY_SQL = _with(_report(FOREIGN_KEY_ROWS[:1]))
 CHECK_CAREER_PATH_FOREIGN_KEY_SQL = _with(_report(FOREIGN_KEY_ROWS[1:]))
 QUALITY_GATE_REPORT_SQL = _with(_report(GATE_REPORT_ROWS))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterflow.functions.fields import split_piece, year_prefix
 from rosterflow.functions.sql import sql_name
@@ -24,12 +25,7 @@ ADDRESS_PARTS = ["street", "city", "state", "zipcode"]
 
 
 def read_students(spark: SparkSession, source: str, **options) -> DataFrame:
-    """Raw learner rows: nine columns named by position, declared types.
-
-    The learner table carries the heavy per-row work (JSON parsing, casts),
-    so an input in fewer splits than cores is spread over them first.
-    """
-    options.setdefault("spread", True)
+    """Raw learner rows: nine columns named by position, declared types."""
     return scan_table(spark, source, S.STUDENTS_TABLE, S.RAW_STUDENTS, **options)
 
 
@@ -70,13 +66,13 @@ def with_contact(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_address_parts(df: DataFrame, column: str = "mailing_address") -> DataFrame:
+def with_address_parts(df: DataFrame, column: str = "mailing_address", trim: bool = False) -> DataFrame:
     """Add street, city, state, zipcode: pieces 1-4 of the address cut at commas.
 
-    Pieces are untrimmed, a missing piece is '', pieces after the 4th are
+    Pieces are untrimmed unless ``trim`` is set, a missing piece is '', pieces after the 4th are
     dropped, and a NULL address gives four NULLs.
     """
-    return split_fields(df, column, ",", ADDRESS_PARTS)
+    return split_fields(df, column, ",", ADDRESS_PARTS, trim)
 
 
 def with_birth_year(df: DataFrame) -> DataFrame:
@@ -121,9 +117,12 @@ def complete_rows(flat: DataFrame) -> DataFrame:
     return drop_incomplete(flat, S.STUDENT_COLUMNS)
 
 
-def clean(flat: DataFrame) -> DataFrame:
-    """Complete rows cast to the clean schema; a bad value becomes NULL."""
-    return conform(complete_rows(flat), S.CLEAN_STUDENTS)
+def clean(flat: DataFrame, schema: T.StructType = S.CLEAN_STUDENTS) -> DataFrame:
+    """Complete rows cast to the clean schema; a bad value becomes NULL.
+
+    Another schema may be given, such as one that keeps the zipcode as text.
+    """
+    return conform(complete_rows(flat), schema)
 
 
 def quarantine(flat: DataFrame) -> DataFrame:
@@ -141,9 +140,9 @@ def incomplete_from_raw(raw: DataFrame) -> DataFrame:
     return derive(with_parsed_contact(raw).where(f"NOT ({is_complete_sql()})"))
 
 
-def prepare_subscribers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepare_subscribers(raw: DataFrame, schema: T.StructType = S.CLEAN_STUDENTS) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) from raw learner rows; no shuffle."""
-    return conform(complete_from_raw(raw), S.CLEAN_STUDENTS), incomplete_from_raw(raw)
+    return conform(complete_from_raw(raw), schema), incomplete_from_raw(raw)
 
 
 def prepare_courses(raw: DataFrame) -> DataFrame:
@@ -166,6 +165,6 @@ def quarantine_of(spark: SparkSession, source: str) -> DataFrame:
     return incomplete_from_raw(read_students(spark, source))
 
 
-def flat_students_of(spark: SparkSession, source: str) -> DataFrame:
+def flat_students_of(spark: SparkSession, source: str, **options) -> DataFrame:
     """Flattened learner rows read from a source."""
-    return flatten(read_students(spark, source))
+    return flatten(read_students(spark, source, **options))

@@ -8,8 +8,10 @@ from the driver, unlike a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -29,3 +31,20 @@ def shared_root(spark: SparkSession) -> str:
 def new_shared_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     return f"{shared_root(spark)}/rosterflow/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The rows written once to a new shared folder and read from there; the folder goes at the end.
+
+    Unlike a cache on the executors, the rows survive a lost executor and
+    cannot change while a job reads them several times.
+    """
+    spark = df.sparkSession
+    folder = new_shared_folder(spark, name)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -47,10 +47,20 @@ def read_table(
     target: str,
     table: str,
     jdbc_properties: Mapping[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Read a written target table back."""
+    """Read a written target table back.
+
+    A JDBC table is one fetch, or with ``partition_column`` one range query
+    for each of ``num_partitions``.
+    """
     if is_jdbc(target):
         props = dict(jdbc_properties or {})
         props.setdefault("pushDownPredicate", "false")
-        return spark.read.jdbc(target, jdbc_table_name(table), properties=props)
+        ranges = {} if partition_column is None else {
+            "column": partition_column, "lowerBound": lower_bound, "upperBound": upper_bound, "numPartitions": num_partitions}
+        return spark.read.jdbc(target, jdbc_table_name(table), properties=props, **ranges)
     return spark.read.parquet(target_path(target, table))

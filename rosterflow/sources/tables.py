@@ -51,21 +51,6 @@ def name_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has cores.
-
-    One unsplittable file or row group, or an unpartitioned JDBC fetch, would
-    otherwise leave all parsing and casting to a single task. Such an input
-    is redistributed round-robin over the default parallelism first. An
-    input with at least that many splits, as any large table has, is
-    returned as it is, so this never adds a shuffle at scale.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def scan_table(
     spark: SparkSession,
     source: str,
@@ -76,15 +61,15 @@ def scan_table(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int | None = None,
-    spread: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read a whole table as a distributed DataFrame with declared column names and types.
 
     Parquet is split across tasks by file and row group and keeps predicate
     pushdown and column pruning. A JDBC source reads in ``num_partitions``
     parallel range queries on ``partition_column`` when one is given, instead
-    of one fetch. With ``spread``, an input in fewer splits than cores is
-    first spread over them (see ``spread_small_input``).
+    of one fetch. The splits of the source are read as they come; give
+    ``partitions`` to redistribute the rows over so many tasks instead.
     """
     if is_jdbc(source):
         props = dict(jdbc_properties or {})
@@ -97,6 +82,6 @@ def scan_table(
             raw = spark.read.jdbc(source, jdbc_table_name(table), properties=props)
     else:
         raw = spark.read.parquet(table_path(source, table))
-    if spread:
-        raw = spread_small_input(spark, raw)
+    if partitions is not None:
+        raw = raw.repartition(partitions)
     return name_by_position(raw, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,24 @@ def bag_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
     ``side`` is ``missing`` for each expected copy not matched among the
     actual rows and ``extra`` for each actual copy not expected; ``row`` is
-    the row as JSON text. Actual columns are matched by name and cast to the
-    expected types. Empty when the two agree as bags.
+    the row as JSON text, NULL values included. Columns are matched by name.
+    A column that is absent or of another type gives one row with side
+    ``type``, and its values are compared after a cast. Empty when the two
+    agree in types and as bags.
     """
-    cols = expected.columns
-    types = {f.name: f.dataType for f in expected.schema.fields}
-    actual = actual.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
-
-    def as_json(df: DataFrame, side: str) -> DataFrame:
-        return df.select(F.lit(side).alias("side"), F.to_json(F.struct(*cols)).alias("row"))
-
-    return as_json(expected.exceptAll(actual), "missing").unionByName(
-        as_json(actual.exceptAll(expected), "extra")
-    )
+    cols, found = expected.columns, {f.name: f.dataType for f in actual.schema.fields}
+    wanted = {f.name: f.dataType for f in expected.schema.fields}
+    read = actual.select(*[(F.col(c) if c in found else F.lit(None)).cast(wanted[c]).alias(c) for c in cols])
+    count = "__count"
+    signed = expected.withColumn(count, F.lit(1)).union(read.withColumn(count, F.lit(-1)))
+    left = signed.groupBy(*cols).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
+    rows = left.select(
+        F.when(F.col(count) > 0, "missing").otherwise("extra").alias("side"),
+        F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row"),
+        F.explode(F.sequence(F.lit(1), F.abs(count))).alias(count)).drop(count)
+    for name, kind in wanted.items():
+        if found.get(name) != kind:
+            text = json.dumps({"column": name, "expected": kind.simpleString(),
+                               "found": found[name].simpleString() if name in found else None})
+            rows = rows.union(expected.sparkSession.range(1).select(F.lit("type"), F.lit(text)))
+    return rows

@@ -20,8 +20,8 @@ from rosterflow.operators.aggregates import missing_count_exprs
 from rosterflow.operators.ordering import sort_by
 from rosterflow.plans import schemas as S
 from rosterflow.plans import subscribers as sub
-from rosterflow.sources.scratch import new_shared_folder
-from rosterflow.sources.tables import name_by_position, spread_small_input, table_path
+from rosterflow.sources.scratch import new_shared_folder, staged
+from rosterflow.sources.tables import name_by_position, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -33,17 +33,10 @@ def read_student_stream(
 
     ``path`` may be one file or a folder of files. The stored column names
     are taken from the files' own schema (no value is inspected), then
-    columns are named by position with declared types. A stream over one
-    file gets every micro-batch as a single split, so its rows are spread
-    over the cores; a folder's batches carry as many splits as files and
-    are left as they are.
+    columns are named by position with declared types.
     """
-    stored_files = spark.read.parquet(path)
-    stored = stored_files.schema
+    stored = spark.read.parquet(path).schema
     path = path.rstrip("/")
-    single_file = [f.rstrip("/").split(":", 1)[-1].lstrip("/") for f in stored_files.inputFiles()] == [
-        path.split(":", 1)[-1].lstrip("/")
-    ]
     parent = path.rsplit("/", 1)[0]
     # A plain path makes the file source use it as the base folder, which a
     # single file cannot be; an exact glob (last letter as a class) keeps the
@@ -52,10 +45,7 @@ def read_student_stream(
     reader = spark.readStream.schema(stored).option("basePath", parent)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(pattern)
-    if single_file:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return name_by_position(stream, S.RAW_STUDENTS)
+    return name_by_position(reader.parquet(pattern), S.RAW_STUDENTS)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -81,20 +71,16 @@ def load_student_stream(
 
     Runs until every file present at start has been processed, then stops;
     rerun with the same checkpoint to take up files added since. A
-    micro-batch in fewer partitions than cores is spread over them before it
-    is flattened; its flattened rows are persisted for the two writes.
+    micro-batch is flattened once and staged for the two writes.
     """
     raw = read_student_stream(spark, path, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        flat = sub.flatten(spread_small_input(batch.sparkSession, batch)).persist()
-        try:
+        with staged(sub.flatten(batch), "micro-batch") as flat:
             sub.clean(flat).write.mode("overwrite").parquet(f"{clean_sink}/{BATCH_COLUMN}={batch_id}")
             sub.quarantine(flat).write.mode("overwrite").parquet(
                 f"{quarantine_sink}/{BATCH_COLUMN}={batch_id}"
             )
-        finally:
-            flat.unpersist()
 
     _run(raw.writeStream.foreachBatch(write_batch), checkpoint)
 

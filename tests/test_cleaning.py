@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterflow.operators import dedup_rows, quarantine_incomplete, drop_incomplete
 from rosterflow.plans import schemas as S
@@ -128,7 +129,7 @@ def test_student_tables_join_back_with_unique_uuids(spark, data_root):
 
 
 def test_cleaning_plan_has_no_shuffle_join_or_python(spark, data_root):
-    raw = sub.read_students(spark, f"{data_root}/sf0.001", spread=False)
+    raw = sub.read_students(spark, f"{data_root}/sf0.001")
     clean, quarantined = sub.prepare_subscribers(raw)
     for df in (clean, quarantined):
         plan = df._jdf.queryExecution().executedPlan().toString()
@@ -136,15 +137,20 @@ def test_cleaning_plan_has_no_shuffle_join_or_python(spark, data_root):
             assert node not in plan
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark, data_root, workdir):
-    cores = spark.sparkContext.defaultParallelism
-    small = sub.read_students(spark, f"{data_root}/sf0.001")
-    assert small.rdd.getNumPartitions() == cores
-    spark.read.parquet(f"{data_root}/sf0.01/students.parquet").repartition(cores * 2).write.parquet(
-        f"{workdir}/students.parquet")
-    many = sub.read_students(spark, workdir)
-    assert "RoundRobinPartitioning" not in many._jdf.queryExecution().executedPlan().toString()
-    assert bag(many) == bag(sub.read_students(spark, f"{data_root}/sf0.01"))
+def test_splits_are_read_as_they_come_unless_a_number_is_given(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert sub.read_students(spark, folder).rdd.getNumPartitions() == spark.read.parquet(
+        f"{folder}/students.parquet").rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    assert sub.read_students(spark, folder, partitions=3).rdd.getNumPartitions() == 3
+
+
+def test_trimmed_parts_and_zipcode_as_text(spark):
+    flat = sub.flatten(raw_students(spark, [student()]))
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "zipcode" else f.dataType)
+                           for f in S.CLEAN_STUDENTS.fields])
+    assert sub.clean(flat, schema).first()["zipcode"] == " 01234"
+    cut = sub.with_address_parts(spark.sql("SELECT '1 A St, Town , ST, 01234' AS mailing_address"), trim=True).first()
+    assert tuple(cut)[1:] == ("1 A St", "Town", "ST", "01234")
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.plans import load, targets
@@ -29,7 +30,7 @@ def test_load_writes_seven_tables_with_one_load_time(spark, workdir):
     target = f"{workdir}/target"
     outcome = load.run_load(spark, source, target, LOAD_TIME)
     assert outcome.load_allowed and outcome.written == S.TARGET_TABLES
-    assert {r.table_name: r.status for r in outcome.preflight}["student_information_backup"] == "unexpected"
+    assert outcome.unexpected == 1 and {r.table_name for r in outcome.preflight} == set(S.TARGET_TABLES)
     counts = {t: read_table(spark, target, t).count() for t in S.TARGET_TABLES}
     assert counts == {"student_information": 31, "student_details": 31, "student_studies": 31,
                       "student_contact": 31, "course_info": 3, "job_info": 4, "missing_data_entries": 1}
@@ -89,6 +90,11 @@ def test_roundtrip_difference_is_empty_and_detects_extras(spark, data_root, work
     expected = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string")
     actual = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c")], "k int, v string")
     diff = sorted(tuple(r) for r in bag_difference(expected, actual).collect())
+    typed = bag_difference(spark.sql("SELECT 1 AS k, CAST(NULL AS STRING) AS v"), spark.sql("SELECT 1L AS k"))
+    assert [tuple(r) for r in typed.collect()] == [
+        ("type", '{"column": "k", "expected": "int", "found": "bigint"}'), ("type", '{"column": "v", "expected": "string", "found": null}')]
+    lost = bag_difference(spark.sql("SELECT 1 AS k, CAST(NULL AS STRING) AS v"), expected.where("false"))
+    assert [tuple(r) for r in lost.collect()] == [("missing", '{"k":1,"v":null}')]
     assert diff == [("extra", '{"k":2,"v":"b"}'), ("extra", '{"k":3,"v":"c"}'), ("missing", '{"k":1,"v":"a"}')]
 
 
@@ -164,7 +170,7 @@ def test_jdbc_preflight_reports_and_keeps_unexpected_tables(spark, workdir):
     source = write_source(spark, f"{workdir}/src", _good_rows())
     outcome = load.run_load(spark, source, url, LOAD_TIME)
     status = {r.table_name: (r.status, r.severity) for r in outcome.preflight}
-    assert status["student_information_backup"] == ("unexpected", "warn")
+    assert outcome.unexpected == 1 and set(status) == set(S.TARGET_TABLES)
     assert status[S.STUDENT_INFORMATION] == ("absent", "info")
     assert bag(read_table(spark, url, "student_information_backup")) == [(1, "kept")]
     again = load.run_load(spark, source, url, LOAD_TIME)
@@ -179,10 +185,30 @@ def test_sources_read_over_jdbc_in_parallel_ranges(spark, workdir):
     from rosterflow.plans import subscribers as sub
 
     ranged = sub.read_students(spark, url, partition_column="uuid", lower_bound=1, upper_bound=32,
-                               num_partitions=4, spread=False)
+                               num_partitions=4)
     assert ranged.rdd.getNumPartitions() == 4
     assert bag(ranged) == bag(sub.read_students(spark, folder))
     outcome = load.run_load(spark, url, f"{workdir}/target", LOAD_TIME,
                             existing=sub.read_target_catalog(spark, folder))
     assert outcome.load_allowed and len(outcome.written) == 7
     assert read_table(spark, f"{workdir}/target", S.STUDENT_INFORMATION).count() == 31
+
+
+def test_a_jdbc_source_gets_its_own_login_and_ranges(spark, monkeypatch):
+    asked = []
+
+    def jdbc(self, url, table, **options):
+        asked.append((table, options))
+        raise RuntimeError("no database here")
+
+    monkeypatch.setattr(type(spark.read), "jdbc", jdbc)
+    ranges = {"partition_column": "uuid", "lower_bound": 1, "upper_bound": 9, "num_partitions": 3}
+    none_yet = spark.sql("SELECT 'x' AS table_name, 'table' AS table_kind").where("false")
+    with pytest.raises(RuntimeError):
+        load.run_load(spark, "jdbc:none:", "/unused", LOAD_TIME, none_yet,
+                      source_properties={"user": "reader"}, source_ranges=ranges)
+    assert asked == [('"students"', {"column": "uuid", "lowerBound": 1, "upperBound": 9, "numPartitions": 3,
+                                     "properties": {"user": "reader"}})]
+    with pytest.raises(RuntimeError):
+        read_table(spark, "jdbc:none:", "job_info", {"user": "writer"}, **ranges)
+    assert asked[1][1]["numPartitions"] == 3
