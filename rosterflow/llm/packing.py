@@ -9,6 +9,7 @@ room, so that sequences of one batch take about the same time to train on.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,6 +24,10 @@ from pyspark.sql import types as T
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space too long for the pattern's look-ahead. Each is one word
+#: of it, but for the last character, which goes with what follows.
+MANY = 100_000
+LONG_BLANK = re.compile(rf"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{{{MANY},}}(?=[^\S\x1c-\x1f]|\Z|{re.escape(END_OF_TEXT)}))")
 
 #: Documents whose tails are packed together; bounds a task's memory.
 TAILS_PER_GROUP = 4096
@@ -30,17 +35,21 @@ ROWS_PER_BATCH = 2048
 
 
 @lru_cache(maxsize=4)
-def byte_pair_encoding(ranks_file: str) -> tiktoken.Encoding:
+def byte_pair_encoding(ranks_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a file of base64 tokens and their ranks; its one special token has the next id."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        "ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def encode(ranks_file: str, text: str | None) -> list[int]:
     """Token ids of a whole text; the special token's name in a text is that token."""
-    return byte_pair_encoding(ranks_file).encode(text or "", allowed_special="all")
+    words = byte_pair_encoding(ranks_file)
+    if not text or len(text) < MANY:
+        return words.encode(text or "", allowed_special="all")
+    encodings = words, byte_pair_encoding(ranks_file, r"\s+")
+    return [token for i, part in enumerate(LONG_BLANK.split(text)) for token in encodings[i % 2].encode(part, allowed_special="all")]
 
 
 def balance(lengths: np.ndarray, capacity: int, cost: Callable) -> list[tuple[int, int, int, int, int]]:
