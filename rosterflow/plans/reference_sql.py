@@ -163,6 +163,18 @@ LEARNERS_SHARING_EMAIL_SQL = _with(
     "SELECT email, uuid, learners FROM (SELECT DISTINCT lower(trim(email_address, ' ')) AS email, uuid FROM fields) e "
     "JOIN (SELECT lower(trim(email_address, ' ')) AS email, CAST(COUNT(DISTINCT uuid) AS BIGINT) AS learners "
     "FROM fields GROUP BY 1) n USING (email) WHERE email <> '' AND learners > 1")
+REFUSAL_REASONS = (
+    [f"CASE WHEN {_cast(c)} IS NULL THEN 'not_null {c}' END" for c in COLUMNS]
+    + [f"CASE WHEN {_cast('time_spent_hrs')} < 0 THEN 'non_negative time_spent_hrs' END"]
+    + [f"CASE WHEN {_cast(c)} NOT IN (SELECT {key} FROM {table} t WHERE {whole}) THEN 'foreign_key {c}' END"
+       for c, key, table, whole in (
+           ("job_id", "t.job_id", "jobs", "t.job_id + t.avg_salary IS NOT NULL AND t.job_category IS NOT NULL"),
+           ("current_career_path_id", "t.career_path_id", "courses",
+            "t.career_path_id + t.hours_to_complete IS NOT NULL AND t.career_path_name IS NOT NULL"))]
+)
+REFUSED_STUDENTS_SQL = _with(f"""
+SELECT * FROM (SELECT *, list_sort(list_filter([{', '.join(REFUSAL_REASONS)}], lambda r: r IS NOT NULL)) AS reasons FROM complete)
+WHERE len(reasons) > 0""")
 PREPARE_COURSES_SQL = "SELECT career_path_id, career_path_name, hours_to_complete FROM courses"
 PREPARE_JOBS_SQL = "SELECT DISTINCT job_id, job_category, avg_salary FROM student_jobs"
 

@@ -80,11 +80,25 @@ TARGET_CATALOG = _struct(
     ]
 )
 
+# One row per load run; the time is in UTC.
+LOAD_LOG = _struct(
+    [
+        ("load_time", T.TimestampNTZType()),
+        ("load_allowed", T.BooleanType()),
+        ("failed_errors", T.LongType()),
+        ("failed_warnings", T.LongType()),
+        ("input_rows", T.LongType()),
+        ("clean_rows", T.LongType()),
+        ("quarantined_rows", T.LongType()),
+    ]
+)
+
 # Source table names inside a source folder or database.
 STUDENTS_TABLE = "students"
 COURSES_TABLE = "courses"
 JOBS_TABLE = "student_jobs"
 CATALOG_TABLE = "target_catalog"
+LOAD_LOG_TABLE = "load_log"
 
 LOADED_ON = "loaded_on_date"
 
@@ -102,6 +116,11 @@ TARGET_TABLES = [
     COURSE_INFO, JOB_INFO, MISSING_DATA_ENTRIES,
 ]
 
+# Rows that a load set aside, next to the target tables.
+REFUSED_STUDENTS = "refused_students"
+REFUSED_COURSES = "refused_courses"
+REFUSED_JOBS = "refused_jobs"
+
 # The four narrow student tables cut from the clean table; all share uuid.
 STUDENT_GROUPS = {
     STUDENT_INFORMATION: ["uuid", "name", "job_id", "current_career_path_id"],

@@ -42,6 +42,17 @@ def write_table(
         df.write.mode("overwrite").parquet(target_path(target, table))
 
 
+def append_rows(df: DataFrame, folder: str, table: str) -> None:
+    """Add rows to a table of a folder target, which is made if it is not there."""
+    df.write.mode("append").parquet(target_path(folder, table))
+
+
+def is_written(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a write of the table into a folder target has ever finished."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{target_path(folder, table)}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def read_table(
     spark: SparkSession,
     target: str,
