@@ -76,30 +76,38 @@ class Pieces:
         return (sums[ends] - sums[starts]) * inverse[starts]
 
     def search(self, word: str, count: int) -> list[tuple[float, bytes]]:
-        """Up to ``count`` segmentations of a word, best first, as scores and ids."""
+        """Up to ``count`` segmentations of a word, best first, as scores and ids.
+
+        From each place only the ``count`` best steps can matter. Among equal
+        estimates the search goes on from the place nearest to its goal, so
+        that a long word with many equal segmentations takes no longer.
+        """
         size = len(word)
-        ahead, steps = [0.0] + [-np.inf] * size, [[] for _ in range(size + 1)]
+        ahead, steps = [0.0], [[]]
         for end in range(1, size + 1):
+            reached = []
             for start in range(max(0, end - self.longest), end):
                 number, score = self.pieces.get(word[start:end], (None, None))
                 if number is None and end - start == 1:
                     number, score = -1, self.missing
                 if number is not None:
-                    steps[end].append((start, number, score))
-                    ahead[end] = max(ahead[end], ahead[start] + score)
-        found, order, heap = [], 0, [(-ahead[size], 0, size, 0.0, None)]
+                    reached.append((ahead[start] + score, start, number, score))
+            reached.sort(reverse=True)
+            steps.append(reached[:count])
+            ahead.append(reached[0][0])
+        found, order, heap = [], 0, [(0.0, size, 0, 0.0, None)]
         while heap and len(found) < count:
-            _, _, place, behind, path = heappop(heap)
+            _, place, _, behind, path = heappop(heap)
             if place == 0:
                 ids = []
                 while path:
                     at, number, path = path
                     ids += [number] if number >= 0 else [self.byte[b] for b in word[at].encode()]
                 found.append((behind, np.array(ids, np.int32).tobytes()))
-            for start, number, score in steps[place]:
+            for estimate, start, number, score in steps[place]:
                 order += 1
-                heappush(heap, (-(behind + score + ahead[start]), order, start, behind + score, (start, number, path)))
-        return found
+                heappush(heap, (-round(behind + estimate, 6), start, order, behind + score, (start, number, path)))
+        return sorted(found, key=lambda some: -some[0])
 
     def learn(self, words: list[str]) -> None:
         """Remember each word's best segmentation, and what its second best costs."""

@@ -46,6 +46,15 @@ def test_search_finds_the_best_of_all_ways(pieces):
         assert pieces.best[word][1:] == (best[0], best[0] - best[1] if len(best) > 1 else np.inf)
 
 
+def test_long_words_with_many_equal_ways(pieces):
+    for word in ("a" * 20_001, "=&" * 5000, "abcab" * 2000):
+        found = pieces.search(word, 3)
+        assert len({ids for _, ids in found}) == 3
+        assert all(pieces.model.decode(np.frombuffer(ids, np.int32).tolist()) == word for _, ids in found)
+        pieces.learn([word[:40]])
+        assert pieces.best[word[:40]][1] == pieces.search(word[:40], 1)[0][0]
+
+
 def test_best_of_whole_texts(pieces):
     words = [SPACE + w for w in ("in", "ten", "in", "st")]
     pieces.learn(words)
