@@ -14,13 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.llm.simhash import with_checkpoints
+
 ORDER = 4  # bytes of the longest context
 START = b"\n" * ORDER  # stands before every text
 UNKNOWN = "und"
 BYTES_PER_BLOCK = 1 << 20
+LETTER = re.compile(r"[^\W\d_]")
+GROUP = 8  # languages of one model; its tables have a column for each
 RESULT = "struct<lang:string,score:double,bits_per_byte:double>"
 
 
@@ -68,7 +73,7 @@ class ByteTable:
 
 
 class LanguageModel:
-    """Code lengths of bytes after contexts, for all languages side by side."""
+    """Code lengths of bytes after contexts, for some languages side by side."""
 
     def __init__(self, samples: dict[str, list[str]]) -> None:
         self.languages = sorted(samples)
@@ -147,6 +152,22 @@ class LanguageModel:
             add_up()
         return total
 
+
+class LanguageIdentifier:
+    """Models of all languages, in groups of which a worker holds one at a time."""
+
+    def __init__(self, languages: list[str], models: list[Broadcast[LanguageModel]]) -> None:
+        self.languages, self.models = languages, models
+
+    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
+        """Bits that each text takes in each language of all groups."""
+        bits = []
+        for model in self.models:
+            bits.append(model.value.code_lengths(texts))
+            if len(self.models) > 1 and getattr(model, "_path", None):
+                del model._value  # read again from its file for the next texts
+        return np.concatenate(bits, axis=1)
+
     def identify(self, text: Column) -> Column:
         """Language, score and bits per byte of every whole text, as a struct.
 
@@ -155,10 +176,10 @@ class LanguageModel:
         are ``und`` with score 0, and so is any text if no language was learned.
         """
         def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            letter = re.compile(r"[^\W\d_]")
             for batch in batches:
                 texts = [value or "" for value in batch.to_pylist()]
-                usable = np.array([bool(self.languages and letter.search(text)) for text in texts], bool)
+                letters = [bool(LETTER.search(text)) for text in texts]
+                usable = np.array(letters, bool) & bool(self.languages)
                 raw = [text.encode() if use else b"" for text, use in zip(texts, usable)]
                 del texts
                 bits = self.code_lengths(raw) if self.languages else np.zeros((len(raw), 1))
@@ -168,28 +189,48 @@ class LanguageModel:
                 names = np.array([*self.languages, UNKNOWN], object)[np.where(usable, best, -1)]
                 yield pa.StructArray.from_arrays(
                     [pa.array(names, pa.string()), pa.array(np.where(usable, score, 0.0)),
-                     pa.array(least / np.maximum(1, [len(r) for r in raw]))], ["lang", "score", "bits_per_byte"])
+                     pa.array(least / np.maximum(1, [len(r) for r in raw]))],
+                    ["lang", "score", "bits_per_byte"])
 
         return F.arrow_udf(identified, RESULT)(text)
 
 
 def train_languages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
-    per_language: int = 600, characters: int = 4000, languages: int = 200,
-) -> LanguageModel:
-    """Learn each language from about ``per_language`` of its documents, drawn by a hash of their ids.
+    per_language: int = 600, sample_bytes: int = 2_400_000,
+) -> LanguageIdentifier:
+    """Learn every language from the first 4,000 characters of its documents, drawn by a hash.
 
-    Of longer texts the sample holds the first ``characters``. The most common
-    ``languages`` are learned; rows without a text or language teach nothing.
+    A language's sample has about ``per_language`` documents, or fewer where
+    they are long, so that it stays within ``sample_bytes``; it has one at least.
+    Rows without a text or language, or whose language is ``und``, teach nothing.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-    sizes = rows.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    spark = docs.sparkSession
+    rows = docs.select(F.col(id_column).alias("id"), F.substring(text_column, 1, 4000).alias("text"), F.col(language_column).alias("lang")).where(
+        (F.col("lang") != UNKNOWN) & (F.col("text") != "")).withColumn("size", F.octet_length("text").cast("long"))
+    rows = rows.withColumn("place", F.pmod(F.xxhash64("id", "text", F.lit("language")), F.lit(1 << 40)))
+    sizes = rows.groupBy("lang").agg(
+        F.count("*").alias("n"), F.sum("size").alias("total"), F.min(F.struct("size", "place")).alias("shortest")).collect()
     if not sizes:
-        return LanguageModel({})
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["count"]))])
-    drawn = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1 << 40)) / (1 << 40)
-    some = rows.where((drawn < share[F.col("lang")]) & F.col("text").isNotNull())
-    samples: dict[str, list[str]] = {}
-    for row in some.select("lang", F.substring("text", 1, characters).alias("text")).limit(2 * per_language * len(sizes)).collect():
-        samples.setdefault(row["lang"], []).append(row["text"])
-    return LanguageModel(samples)
+        return LanguageIdentifier([], [])
+    shares = spark.createDataFrame(
+        [(r["lang"], min(per_language / r["n"], sample_bytes / r["total"]), r["shortest"]["place"]) for r in sizes],
+        "lang string, share double, shortest long")
+    drawn = (F.col("place") / (1 << 40) < F.col("share")) & (F.col("size") <= sample_bytes)
+    some = rows.join(F.broadcast(shares), "lang").where(drawn | (F.col("place") == F.col("shortest"))).select(
+        "lang", "place", "size", "text").distinct()
+    languages = sorted(r["lang"] for r in sizes)
+    if len(languages) > GROUP:
+        with_checkpoints(spark)
+        some = some.checkpoint()
+    models = []
+    for start in range(0, len(languages), GROUP):
+        group = languages[start:start + GROUP]
+        samples: dict[str, list[str]] = {language: [] for language in group}
+        filled = dict.fromkeys(group, 0)
+        for row in sorted(some.where(F.col("lang").isin(group)).collect()):
+            if not filled[row["lang"]] or filled[row["lang"]] + row["size"] <= sample_bytes:
+                samples[row["lang"]].append(row["text"])
+                filled[row["lang"]] += row["size"]
+        models.append(spark.sparkContext.broadcast(LanguageModel(samples)))
+    return LanguageIdentifier(languages, models)

@@ -69,3 +69,14 @@ def test_held_out_documents(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "word", None)], "doc_id long, text string, lang string")
     assert docs.select(train_languages(docs).identify(F.col("text"))["lang"]).first()[0] == "und"
+
+
+def test_every_language_is_learned(spark):
+    # Made-up languages: each writes its own pair of letters.
+    pairs = [chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in range(230)]
+    docs = spark.createDataFrame([(i, pairs[i % 230] * (5 + i // 230), f"l{i % 230:03}") for i in range(690)],
+                                 "doc_id long, text string, lang string")
+    model = train_languages(docs)
+    assert len(model.languages) == 230 and len(model.models) > 1
+    found = docs.select("lang", model.identify(F.col("text")).alias("found")).collect()
+    assert len(found) == 690 and all(r["found"]["lang"] == r["lang"] and r["found"]["score"] > 0.5 for r in found)
