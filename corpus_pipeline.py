@@ -26,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those no language codes better than random bytes."""
+    """Drop documents without a letter, and those no language codes better than random bytes.
+
+    Documents in scripts that no learned language uses cannot be judged, and
+    stay; if no document names its language, that is all that have a letter.
+    """
     found = language.train_languages(docs).identify(F.col("text"))
-    return docs.where((found["lang"] != language.UNKNOWN) & (found["bits_per_byte"] < UNIFORM_BITS))
+    coded = (found["lang"] != language.UNKNOWN) & (found["bits_per_byte"] < UNIFORM_BITS)
+    return docs.where(found["foreign"] | coded)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ language with the shortest code is the text's.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,9 @@ START = b"\n" * ORDER  # stands before every text
 UNKNOWN = "und"
 BYTES_PER_BLOCK = 1 << 20
 LETTER = re.compile(r"[^\W\d_]")
+BLOCK = 128  # neighbouring characters that count as one script
 GROUP = 8  # languages of one model; its tables have a column for each
-RESULT = "struct<lang:string,score:double,bits_per_byte:double>"
+RESULT = "struct<lang:string,score:double,bits_per_byte:double,foreign:boolean>"
 
 
 def suffixes(data: np.ndarray, length: int) -> np.ndarray:
@@ -153,11 +156,20 @@ class LanguageModel:
         return total
 
 
+def letter_blocks(texts: list[str]) -> set[int]:
+    """The blocks of characters that the texts' letters come from, without those of a stray quotation."""
+    blocks = Counter()
+    for c, n in Counter(chain.from_iterable(texts)).items():
+        if LETTER.match(c):
+            blocks[ord(c) // BLOCK] += n
+    return {block for block, n in blocks.items() if 1000 * n >= blocks.total()}
+
+
 class LanguageIdentifier:
     """Models of all languages, in groups of which a worker holds one at a time."""
 
-    def __init__(self, languages: list[str], models: list[Broadcast[LanguageModel]]) -> None:
-        self.languages, self.models = languages, models
+    def __init__(self, languages: list[str], models: list[Broadcast[LanguageModel]], blocks: set[int]) -> None:
+        self.languages, self.models, self.blocks = languages, models, blocks
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each text takes in each language of all groups."""
@@ -168,17 +180,27 @@ class LanguageIdentifier:
                 del model._value  # read again from its file for the next texts
         return np.concatenate(bits, axis=1)
 
+    def foreign(self, text: str) -> bool:
+        """Whether more than a twentieth of the letters are of scripts that no learned language uses."""
+        if {ord(c) // BLOCK for c in {*text}} <= self.blocks:
+            return False
+        letters = {c: n for c, n in Counter(text).items() if LETTER.match(c)}
+        return 20 * sum(n for c, n in letters.items() if ord(c) // BLOCK not in self.blocks) > sum(letters.values())
+
     def identify(self, text: Column) -> Column:
         """Language, score and bits per byte of every whole text, as a struct.
 
         The score is the language's share when all languages are weighted by
         the chance they give the text. Texts that are null or have no letter
         are ``und`` with score 0, and so is any text if no language was learned.
+        ``foreign`` marks texts with letters of scripts that no learned language
+        uses: their code lengths say nothing about them.
         """
         def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 texts = [value or "" for value in batch.to_pylist()]
                 letters = [bool(LETTER.search(text)) for text in texts]
+                foreign = [some and self.foreign(text) for text, some in zip(texts, letters)]
                 usable = np.array(letters, bool) & bool(self.languages)
                 raw = [text.encode() if use else b"" for text, use in zip(texts, usable)]
                 del texts
@@ -189,8 +211,8 @@ class LanguageIdentifier:
                 names = np.array([*self.languages, UNKNOWN], object)[np.where(usable, best, -1)]
                 yield pa.StructArray.from_arrays(
                     [pa.array(names, pa.string()), pa.array(np.where(usable, score, 0.0)),
-                     pa.array(least / np.maximum(1, [len(r) for r in raw]))],
-                    ["lang", "score", "bits_per_byte"])
+                     pa.array(least / np.maximum(1, [len(r) for r in raw])), pa.array(foreign, pa.bool_())],
+                    ["lang", "score", "bits_per_byte", "foreign"])
 
         return F.arrow_udf(identified, RESULT)(text)
 
@@ -212,7 +234,7 @@ def train_languages(
     sizes = rows.groupBy("lang").agg(
         F.count("*").alias("n"), F.sum("size").alias("total"), F.min(F.struct("size", "place")).alias("shortest")).collect()
     if not sizes:
-        return LanguageIdentifier([], [])
+        return LanguageIdentifier([], [], set())
     shares = spark.createDataFrame(
         [(r["lang"], min(per_language / r["n"], sample_bytes / r["total"]), r["shortest"]["place"]) for r in sizes],
         "lang string, share double, shortest long")
@@ -223,7 +245,7 @@ def train_languages(
     if len(languages) > GROUP:
         with_checkpoints(spark)
         some = some.checkpoint()
-    models = []
+    models, blocks = [], set()
     for start in range(0, len(languages), GROUP):
         group = languages[start:start + GROUP]
         samples: dict[str, list[str]] = {language: [] for language in group}
@@ -232,5 +254,6 @@ def train_languages(
             if not filled[row["lang"]] or filled[row["lang"]] + row["size"] <= sample_bytes:
                 samples[row["lang"]].append(row["text"])
                 filled[row["lang"]] += row["size"]
+        blocks |= set().union(*map(letter_blocks, samples.values()))
         models.append(spark.sparkContext.broadcast(LanguageModel(samples)))
-    return LanguageIdentifier(languages, models)
+    return LanguageIdentifier(languages, models, blocks)

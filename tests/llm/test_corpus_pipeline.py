@@ -32,3 +32,11 @@ def test_stages_take_effect_and_keep_clean_documents(spark, workdir):
     assert left[903]["text"].endswith("[redacted]") and left[903]["n_chars"] == len(left[903]["text"])
     packed = corpus_pipeline.run(spark, workdir)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(left)
+
+
+def test_documents_with_letters_stay_where_no_language_can_judge_them(spark, workdir):
+    rows = [(1, "a plain text", None), (2, "ข้อความธรรมดา", None), (3, "12 34", None), (4, None, None)]
+    for lang in (None, "und", "en"):
+        docs = spark.createDataFrame([*rows, (5, "one more plain text", lang)], "doc_id long, text string, lang string")
+        kept = corpus_pipeline.drop_unknown_languages(spark, docs, workdir)
+        assert {r["doc_id"] for r in kept.collect()} == {1, 2, 5}, lang

@@ -80,3 +80,10 @@ def test_every_language_is_learned(spark):
     assert len(model.languages) == 230 and len(model.models) > 1
     found = docs.select("lang", model.identify(F.col("text")).alias("found")).collect()
     assert len(found) == 690 and all(r["found"]["lang"] == r["lang"] and r["found"]["score"] > 0.5 for r in found)
+
+
+def test_texts_in_scripts_that_were_not_learned_are_marked(spark):
+    docs = spark.createDataFrame([(1, "the cat sat on the mat", "en"), (2, "แมวนั่งบนเสื่อ", None), (3, "a – b", None), (4, "12", None)],
+                                 "doc_id long, text string, lang string")
+    found = docs.select("doc_id", train_languages(docs).identify(F.col("text"))["foreign"]).collect()
+    assert {tuple(r) for r in found} == {(1, False), (2, True), (3, False), (4, False)}
