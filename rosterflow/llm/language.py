@@ -221,14 +221,14 @@ def train_languages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
     per_language: int = 600, sample_bytes: int = 2_400_000,
 ) -> LanguageIdentifier:
-    """Learn every language from the first 4,000 characters of its documents, drawn by a hash.
+    """Learn every language from whole documents of it, drawn by a hash.
 
     A language's sample has about ``per_language`` documents, or fewer where
     they are long, so that it stays within ``sample_bytes``; it has one at least.
     Rows without a text or language, or whose language is ``und``, teach nothing.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("id"), F.substring(text_column, 1, 4000).alias("text"), F.col(language_column).alias("lang")).where(
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
         (F.col("lang") != UNKNOWN) & (F.col("text") != "")).withColumn("size", F.octet_length("text").cast("long"))
     rows = rows.withColumn("place", F.pmod(F.xxhash64("id", "text", F.lit("language")), F.lit(1 << 40)))
     sizes = rows.groupBy("lang").agg(

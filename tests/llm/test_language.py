@@ -87,3 +87,12 @@ def test_texts_in_scripts_that_were_not_learned_are_marked(spark):
                                  "doc_id long, text string, lang string")
     found = docs.select("doc_id", train_languages(docs).identify(F.col("text"))["foreign"]).collect()
     assert {tuple(r) for r in found} == {(1, False), (2, True), (3, False), (4, False)}
+
+
+def test_later_text_of_long_documents_teaches(spark):
+    opening = "licence " * 1000
+    docs = spark.createDataFrame([(1, opening + "banana bandana " * 50, "aa"), (2, opening + "kiwi wiki kiki " * 50, "bb")],
+                                 "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([("bandana banana", "aa"), ("wiki kiwi", "bb")], "text string, lang string")
+    found = asked.select("lang", train_languages(docs).identify(F.col("text")).alias("found")).collect()
+    assert all(r["found"]["lang"] == r["lang"] and r["found"]["score"] > 0.9 for r in found)
