@@ -2,7 +2,9 @@
 
 Vectors are dealt out to shards by a hash. Each shard builds a hierarchy of
 graphs, kept as flat arrays of neighbours: the sparse upper ones lead a search
-to the right region, the lowest one holds every vector. Each query searches all
+to the right region, the lowest one holds every vector. Above them is a sample
+that is compared whole, so that a search starts in the right group of vectors
+even where no link leads from one group to another. Each query searches all
 shards, and the shards' results are merged.
 """
 
@@ -17,11 +19,13 @@ from rosterflow.llm.simhash import with_checkpoints
 
 NEIGHBOURS = 24
 LEVEL_SHARE = 16  # one vector in so many reaches the next level
+TOP = 4096  # vectors compared whole at most; a search through links compares about as many
 BATCH = 512  # vectors added to a graph at once
 SHARDS = 8
 PER_SHARD = 100_000
 QUERIES_PER_TASK = 20_000
 SEEN_CELLS = 1 << 26  # bounds the memory of one search
+PRODUCTS = 1 << 22  # formed at once when the top is compared
 
 
 def search_graph(points: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,33 +77,37 @@ def choose(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count:
 
 
 class Graph:
-    """Layers of flat neighbour arrays over vectors ordered so that those of upper layers come first."""
+    """Layers of flat neighbour arrays over vectors ordered so that those of upper layers come first.
 
-    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray] | None = None) -> None:
+    The first ``top`` vectors have no links of their own, as they are compared whole.
+    """
+
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray] | None = None, most: int = TOP) -> None:
         # One more coordinate makes all lengths equal, so that the largest
         # product is also the smallest distance and graphs can be navigated.
         lengths = (vectors.astype(np.float64) ** 2).sum(axis=1)
         rest = np.sqrt(np.maximum(lengths.max(initial=0) - lengths, 0)).astype(np.float32)
         self.points = np.concatenate([np.column_stack([vectors, rest]), np.zeros((1, vectors.shape[1] + 1))]).astype(np.float32)
         self.layers: list[np.ndarray] = [] if layers is None else layers
+        sizes = [len(vectors)]
+        while sizes[-1] > most:
+            sizes.append(sizes[-1] // LEVEL_SHARE)
+        self.top = sizes.pop()
         if layers is None:
-            sizes = [len(vectors)]
-            while sizes[-1] > 4 * LEVEL_SHARE:
-                sizes.append(sizes[-1] // LEVEL_SHARE)
             for size in reversed(sizes):
                 self.layers.append(self._layer(size))
 
     def _layer(self, size: int) -> np.ndarray:
         points, none = self.points, len(self.points) - 1
-        links = np.full((max(size, 1), NEIGHBOURS), none)
+        links = np.full((size, NEIGHBOURS), none)
         for start in range(0, size, BATCH):
             nodes = np.arange(start, min(size, start + BATCH))
             products = points[nodes] @ points[nodes].T
             np.fill_diagonal(products, -np.inf)
             candidates = nodes[np.argsort(-products, axis=1)[:, :NEIGHBOURS]]
-            if start:
-                found, _ = search_graph(points, links, points[nodes], self.descend(points[nodes]), 2 * NEIGHBOURS)
-                candidates = np.concatenate([found, candidates], axis=1)
+            entries = self.descend(points[nodes], self.layers, 2 * NEIGHBOURS)
+            found, _ = search_graph(points, links, points[nodes], entries, 2 * NEIGHBOURS)
+            candidates = np.concatenate([found, candidates], axis=1)
             links[nodes] = choose(points, nodes, candidates)
             # The chosen neighbours weigh up the new points against their own.
             source, target = np.repeat(nodes, NEIGHBOURS), links[nodes].ravel()
@@ -116,22 +124,27 @@ class Graph:
                 links[part] = choose(points, part, np.concatenate([links[part], incoming[k:k + BATCH]], axis=1))
         return links
 
-    def descend(self, queries: np.ndarray) -> np.ndarray:
-        """Where the layers so far lead each query."""
-        entries = np.zeros((len(queries), 1), np.int64)
-        for links in self.layers:
-            entries, _ = search_graph(self.points, links, queries, entries, 8)
+    def descend(self, queries: np.ndarray, layers: list[np.ndarray], width: int) -> np.ndarray:
+        """The ``width`` points nearest to each query among the top, then followed through the layers."""
+        width_there, step, found = min(width, self.top), max(1, PRODUCTS // max(1, self.top)), []
+        for start in range(0, len(queries), step):
+            products = queries[start:start + step] @ self.points[:self.top].T
+            found.append(np.argpartition(products, self.top - width_there, axis=1)[:, self.top - width_there:])
+        entries = np.concatenate(found)
+        for links in layers:
+            entries, _ = search_graph(self.points, links, queries, entries, width)
         return entries
 
     def nearest(self, queries: np.ndarray, width: int) -> np.ndarray:
         """The ``width`` points found nearest to each query, the number of points where there are fewer."""
         queries = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+        if not self.layers:
+            return self.descend(queries, [], width)
         step, found = max(1, SEEN_CELLS // len(self.points)), []
         for start in range(0, len(queries), step):
-            some, lowest = queries[start:start + step], self.layers[-1]
-            upper = Graph.__new__(Graph)
-            upper.points, upper.layers = self.points, self.layers[:-1]
-            found.append(search_graph(self.points, lowest, some, upper.descend(some), width)[0])
+            some = queries[start:start + step]
+            entries = self.descend(some, self.layers[:-1], 2 * NEIGHBOURS)
+            found.append(search_graph(self.points, self.layers[-1], some, entries, width)[0])
         return np.concatenate(found)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from rosterflow.llm.neighbours import nearest_vectors
+from rosterflow.llm.neighbours import Graph, nearest_vectors
 
 
 def test_recall_and_order(spark):
@@ -40,3 +41,30 @@ def test_few_rows(spark):
     got = sorted(map(tuple, nearest_vectors(df, df.where("vec_id % 20 = 0")).collect()))
     assert got == [(0, 1, 4, 5.0), (0, 2, 3, 1.0)]
     assert nearest_vectors(df.where("false"), df.where("false")).count() == 0
+
+
+@pytest.mark.parametrize(("size", "groups"), [(500, 2), (2000, 3)])
+def test_groups_far_apart_are_all_searched(spark, size, groups):
+    rng = np.random.default_rng(size)
+    vectors = rng.normal(size=(groups, 16))[np.arange(size) % groups] * 5 + 0.05 * rng.normal(size=(size, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(df, df.where("vec_id % 7 = 0")).collect()}
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    true = {(q, int(i)) for q in range(0, size, 7) for i in np.argsort(-products[q])[:20]}
+    assert len(found & true) >= 0.98 * len(true)
+
+
+def test_links_lead_to_groups_that_upper_layers_lack():
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(60, 16))
+    vectors = centres[rng.integers(0, 60, 6000)] + 0.02 * rng.normal(size=(6000, 16))
+    vectors[3000::100] = rng.normal(size=16) + 0.02 * rng.normal(size=(30, 16))  # none of them among the first 375
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    graph = Graph(vectors, most=400)
+    assert graph.top == 375 and len(graph.layers) == 1
+    asked = np.concatenate([np.arange(0, 6000, 50), np.arange(3000, 6000, 100)])
+    near = graph.nearest(vectors[asked], 160)
+    true = np.argsort(-(vectors[asked] @ vectors.T), axis=1)[:, :20]
+    assert np.mean([len({*a} & {*b}) / 20 for a, b in zip(near.tolist(), true.tolist())]) >= 0.97
