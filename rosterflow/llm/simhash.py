@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.sources.scratch import new_shared_folder
+
 SHINGLES_PER_BLOCK = 50_000
 LEAF = 512  # fingerprints compared with one another directly
 PER_SHARD = 50_000
@@ -210,9 +212,18 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
     """The documents, with one left of each group of near duplicates: the one with the smallest id.
 
-    All columns stay. Rows without an id cannot be told apart and are kept, as
-    are rows that repeat the id of a kept one. Takes the options of
-    ``near_duplicates``.
+    All columns stay. Every row counts by itself: of rows that share an id one
+    is left, unless their texts differ, and rows without an id are left only
+    where none of their group has one. Takes the options of ``near_duplicates``.
     """
-    repeated = near_duplicates(docs, id_column, text_column, **options).where(F.col(id_column) != F.col("component_id"))
-    return docs.join(repeated.select(id_column), id_column, "left_anti").select(docs.columns)
+    spark = docs.sparkSession
+    with_checkpoints(spark)
+    key = max(docs.columns, key=len) + "_row"  # longer than any column, so unlike all
+    # Written once, as the numbers may change when the rows are read again.
+    written = new_shared_folder(spark, "numbered")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(written)
+    numbered = spark.read.parquet(written)
+    rows = numbered.select(F.struct(F.col(id_column).isNull(), F.col(id_column), F.col(key).alias("key")).alias("row"),
+                           F.col(text_column).alias("text"))
+    repeated = near_duplicates(rows, "row", "text", **options).where("row.key <> component_id.key")
+    return numbered.join(repeated.select(F.col("row.key").alias(key)), key, "left_anti").select(docs.columns)

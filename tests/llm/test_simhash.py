@@ -84,3 +84,13 @@ def test_repeated_ids_and_empty_tables(spark):
     rows = simhash.near_duplicates(docs).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in rows if r["doc_id"]) == [(1, 1), (1, 1), (2, 1)] and len(rows) == 4
     assert simhash.near_duplicates(docs.where("false")).count() == 0
+
+
+def test_one_row_is_left_of_each_group_whatever_its_ids(spark):
+    # Made-up rows: sent twice, sharing an id with another text, and without an id.
+    rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (2, "A b C d", "x"), (2, "quite another text", "y"), (None, "a b c d", "x"),
+            (None, "only here", "z"), (None, "only here", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string").repartition(3)
+    left = simhash.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == [(1, "a b c d", "x"), (2, "quite another text", "y"), (None, "only here", "z")]
