@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.llm.simhash import with_checkpoints
+
 CHAIN = 128  # words; longer texts are tagged in several chains
 TOKENS_PER_BLOCK = 400_000
 STRENGTHS = np.arange(1.0, 8.0)  # borders between the levels a token's association is sorted into
@@ -223,21 +225,28 @@ class ToxicityTagger:
 
 def train_tagger(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
-    per_label: int = 2000, characters: int = 20_000,
+    per_label: int = 2000, sample_bytes: int = 40_000_000,
 ) -> ToxicityTagger:
     """Train on a bounded sample: about ``per_label`` toxic and as many clean documents, drawn by a hash of their ids.
 
-    Of longer texts the sample holds the first ``characters``. An id with
-    several labels is toxic if one says so; rows without a label, id or text
-    teach nothing.
+    Texts are learned whole; where they are long, fewer are taken, so that those
+    of a label stay within ``sample_bytes``. An id with several labels is toxic
+    if one says so; rows without a label, id or text teach nothing.
     """
+    with_checkpoints(docs.sparkSession)
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic")).dropna().groupBy("id").agg(
         (F.max("toxic") == 1).alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic"), per_label / sizes.get(True, 1)).otherwise(per_label / sizes.get(False, 1))
     drawn = F.pmod(F.xxhash64("id", F.lit("tagger")), F.lit(1 << 40)) / (1 << 40)
     chosen = known.where(drawn < share).limit(3 * per_label)
-    texts = docs.select(F.col(id_column).alias("id"), F.substring(text_column, 1, characters).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id").where("text is not null").select("id", "text", "toxic").limit(4 * per_label)
-    rows = sorted(sample.collect())
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "id").where("text is not null").select(
+        "id", "text", "toxic", F.xxhash64("id", "text").alias("place"), F.octet_length("text").alias("size")).limit(4 * per_label).checkpoint()
+    room, taken = {True: sample_bytes, False: sample_bytes}, set()
+    for r in sorted(sample.select("place", "toxic", "size").collect()):
+        if r["size"] <= room[r["toxic"]]:
+            room[r["toxic"]] -= r["size"]
+            taken.add(r["place"])
+    rows = sorted(sample.where(F.col("place").isin(taken)).select("id", "text", "toxic").collect())
     return ToxicityTagger([r["text"] for r in rows], [r["toxic"] for r in rows], sizes.get(True, 0) / max(1, sum(sizes.values())))

@@ -56,3 +56,17 @@ def test_nothing_to_learn_from(spark):
     tagger = train_tagger(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert docs.select(tagger.score(F.col("text"))["score"]).first()[0] < 0.5
     assert docs.where("false").select(tagger.score(F.col("text"))).count() == 0
+
+
+def test_toxic_passages_late_in_long_documents_teach(spark):
+    rng = random.Random(9)
+
+    def text(toxic: bool) -> str:
+        # Made up: "blarf" stands for an insult, and comes after 24,000 clean characters.
+        words = ["".join(rng.choices(["ka", "mi", "ton", "re", "su"], k=3)) for _ in range(3500)]
+        return " ".join([*words, *["blarf"] * (40 if toxic else 0)])
+
+    docs = spark.createDataFrame([(i, text(i % 2 == 0)) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(40)], "doc_id long, toxic int")
+    scores = docs.select("doc_id", train_tagger(docs, labels).score(F.col("text"))["score"].alias("score")).collect()
+    assert all((r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in scores)
