@@ -23,7 +23,8 @@ from rosterflow.sources.scratch import new_shared_folder
 SHINGLES_PER_BLOCK = 50_000
 LEAF = 512  # fingerprints compared with one another directly
 PER_SHARD = 50_000
-SAMPLE = 16_384  # fingerprints from which the upper levels choose borders
+SAMPLE = 16_384  # fingerprints from which the upper levels choose borders, at least
+SAMPLE_PER_SHARD = 256
 SIGN = 1 << 63
 
 
@@ -131,7 +132,7 @@ def upper_tree(sample: np.ndarray, shards: float, bits: int) -> list | None:
 
 def deal_out(points: np.ndarray, tree: list | None, bits: int, shard: int = 1) -> Iterator[tuple[int, np.ndarray]]:
     """The points of every shard of the tree; shards are numbered by their path from the root."""
-    if tree is None:
+    if tree is None or not len(points):
         yield shard, points
     else:
         vantage, radius, *below = tree
@@ -139,6 +140,15 @@ def deal_out(points: np.ndarray, tree: list | None, bits: int, shard: int = 1) -
             yield from deal_out(part, subtree, bits, 2 * shard + side)
 
 
+def choose_borders(points: DataFrame, bits: int) -> list | None:
+    """The upper tree for a table of distinct fingerprints (column ``point``), from a sample that grows with its shards."""
+    total = points.count()
+    size = max(SAMPLE, SAMPLE_PER_SHARD * total // PER_SHARD)
+    sample = points.select("point").where(
+        F.pmod(F.xxhash64("point"), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1.0, size / max(1, total)))))
+    return upper_tree(np.sort(sample.limit(2 * size).toArrow().column(0).to_numpy()), total / PER_SHARD, bits)
+
+
 def with_checkpoints(spark: SparkSession) -> None:
     """Give a session without a checkpoint folder one; only local sessions lack it."""
     if not spark.sparkContext.getCheckpointDir():
@@ -186,10 +196,7 @@ def near_duplicates(
     with_checkpoints(spark)
     hashed = docs.select(F.col(id_column).alias("id"), fingerprints(F.col(text_column), length, seed).alias("point")).checkpoint()
     points = hashed.groupBy("point").agg(F.min("id").alias("id")).checkpoint()
-    total = points.count()
-    sample = points.select("point").where(
-        F.pmod(F.xxhash64("point"), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1.0, SAMPLE / max(1, total)))))
-    tree = upper_tree(np.array(sorted(r["point"] for r in sample.limit(2 * SAMPLE).collect()), np.int64), total / PER_SHARD, bits)
+    tree = choose_borders(points, bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

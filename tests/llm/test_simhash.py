@@ -94,3 +94,12 @@ def test_one_row_is_left_of_each_group_whatever_its_ids(spark):
     left = simhash.drop_near_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect()), key=str) == [(1, "a b c d", "x"), (2, "quite another text", "y"), (None, "only here", "z")]
+
+
+def test_shards_stay_small_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SAMPLE", 1000)
+    monkeypatch.setattr(simhash, "PER_SHARD", 200)
+    points = spark.range(20_000).selectExpr("xxhash64(id) as point")
+    tree = simhash.choose_borders(points, 2)
+    every = np.array([r["point"] for r in points.collect()], np.int64)
+    assert max(len(some) for _, some in simhash.deal_out(every, tree, 2)) <= 2 * simhash.PER_SHARD
