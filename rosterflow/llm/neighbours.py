@@ -148,10 +148,10 @@ class Graph:
         return np.concatenate(found)
 
 
-def matrix(rows: pa.ListArray) -> np.ndarray:
+def matrix(rows: pa.ListArray, kind: type = np.float64) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
     lengths = rows.value_lengths().to_numpy(zero_copy_only=False)
-    out = np.zeros((len(rows), int(lengths.max(initial=0))), np.float64)
+    out = np.zeros((len(rows), int(lengths.max(initial=0))), kind)
     out[np.arange(out.shape[1]) < lengths[:, None]] = rows.flatten().to_numpy(zero_copy_only=False)
     return out
 

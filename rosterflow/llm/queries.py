@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import chat, language, neighbours, packing, quality, secrets, segmentation, sharding, simhash, toxicity
+from rosterflow.llm import chat, impact, language, neighbours, packing, quality, secrets, segmentation, sharding, simhash, toxicity
 from rosterflow.sources.tables import table_path
 
 
@@ -105,6 +105,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth vector id, exactly, with numbers rounded down to 256ths."""
+    finite = "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    vectors = read(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("embedding"))
+    return impact.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def segmented_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The three best segmentations of every document into vocabulary pieces."""
     return segmentation.segment_documents(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
