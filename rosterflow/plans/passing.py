@@ -6,7 +6,9 @@ itself, so that one bad value does not hold up everyone else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from rosterflow.plans import subscribers as sub
 from rosterflow.plans.targets import target_frames
 from rosterflow.sources.scratch import new_shared_folder, staged
 from rosterflow.sources.sinks import read_table, write_table
+from rosterflow.sources.versions import new_version, publish, published
 
 
 def judge(complete: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -40,29 +43,73 @@ def judge(complete: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame
     return judged.select(*S.STUDENT_COLUMNS, "given", F.expr(f"array_compact(array({reasons}))").alias("reasons"))
 
 
-def load_passing_rows(
-    spark: SparkSession, source: str, target: str | None = None, load_time: datetime | None = None
-) -> DataFrame:
-    """Load all rows that pass; returns the learner rows that failed, uncast, with their reasons.
+def load_passing(
+    raw: DataFrame, raw_courses: DataFrame, raw_jobs: DataFrame, target: str, load_time: datetime | None = None,
+    progress: Callable[[str], None] | None = None,
+) -> list[str]:
+    """Load all rows that pass, from the three source tables as read, and return the names of the tables written.
 
     Failing learner rows are kept in the table ``refused_students`` next to the
     seven target tables, lookup rows with a NULL in ``refused_courses`` and
     ``refused_jobs``. If no learner row passes, the target tables stay as they
-    are and only these three are replaced.
+    are and only these three are replaced. ``progress`` is told the name of each
+    table once it is written.
     """
-    target = target or new_shared_folder(spark, "subscriber-db")
     load_time = load_time or datetime.now(timezone.utc)
-    all_courses = sub.prepare_courses(sub.read_courses(spark, source))
-    all_jobs = sub.prepare_jobs(sub.read_jobs(spark, source))
+    all_courses, all_jobs = sub.prepare_courses(raw_courses), sub.prepare_jobs(raw_jobs)
     courses, jobs = drop_incomplete(all_courses), drop_incomplete(all_jobs)
-    with staged(sub.flat_students_of(spark, source), "flattened") as flat, staged(
+    written = []
+
+    def write(df: DataFrame, table: str) -> None:
+        write_table(df, target, table)
+        written.append(table)
+        if progress is not None:
+            progress(table)
+
+    with staged(sub.flatten(raw), "flattened") as flat, staged(
             judge(sub.complete_rows(flat), courses, jobs), "judged") as judged:
         failing = judged.where("size(reasons) > 0").select("given.*", "reasons")
         passing = judged.where("size(reasons) = 0").select(*S.STUDENT_COLUMNS)
-        write_table(failing, target, S.REFUSED_STUDENTS)
-        write_table(quarantine_incomplete(all_courses), target, S.REFUSED_COURSES)
-        write_table(quarantine_incomplete(all_jobs), target, S.REFUSED_JOBS)
+        write(failing, S.REFUSED_STUDENTS)
+        write(quarantine_incomplete(all_courses), S.REFUSED_COURSES)
+        write(quarantine_incomplete(all_jobs), S.REFUSED_JOBS)
         if not passing.isEmpty():
             for name, df in target_frames(passing, sub.quarantine(flat), courses, jobs, load_time).items():
-                write_table(df, target, name)
+                write(df, name)
+    return written
+
+
+def load_passing_rows(
+    spark: SparkSession, source: str, target: str | None = None, load_time: datetime | None = None
+) -> DataFrame:
+    """Load all rows that pass (see ``load_passing``); returns the learner rows that failed, uncast, with their reasons."""
+    target = target or new_shared_folder(spark, "subscriber-db")
+    load_passing(*sub.read_sources(spark, source), target, load_time)
     return read_table(spark, target, S.REFUSED_STUDENTS)
+
+
+def load_at_once(
+    raw: DataFrame, raw_courses: DataFrame, raw_jobs: DataFrame, target: str, load_time: datetime | None = None,
+    progress: Callable[[str], None] | None = None,
+) -> bool:
+    """``load_passing`` into a folder of the load's own, to which readers are switched once all tables are there.
+
+    Until then, and for good if the load stops, ``published`` gives readers the
+    tables of the load before. Says whether readers were switched; they are not
+    if no learner row passes. Run a stopped load again from the start.
+    """
+    folder = new_version(target)
+    complete = set(S.TARGET_TABLES) <= set(load_passing(raw, raw_courses, raw_jobs, folder, load_time, progress))
+    if complete:
+        publish(raw.sparkSession, target, [folder])
+    return complete
+
+
+def published_row_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of the seven tables that readers of the target see now; no row before the first load."""
+    folders = published(spark, target)
+    if not folders:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    folder = folders[-1]
+    counts = [read_table(spark, folder, t).selectExpr(f"'{t}' AS table_name", "count(*) AS row_count") for t in S.TARGET_TABLES]
+    return reduce(DataFrame.union, counts)

@@ -44,6 +44,11 @@ def read_target_catalog(spark: SparkSession, source: str, **options) -> DataFram
     return scan_table(spark, source, S.CATALOG_TABLE, S.TARGET_CATALOG, **options)
 
 
+def read_sources(spark: SparkSession, source: str, **options) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Raw learners, career paths and jobs."""
+    return read_students(spark, source, **options), read_courses(spark, source, **options), read_jobs(spark, source, **options)
+
+
 def with_parsed_contact(raw: DataFrame, column: str = "_contact") -> DataFrame:
     """Add the parsed contact object as a struct column (NULL if not one JSON object).
 
