@@ -61,11 +61,11 @@ def strict_iso_date_sql(name: str) -> str:
 
 
 def decimal_float_sql(name: str, dtype: T.DataType = T.FloatType()) -> str:
-    """SQL of ``decimal_float``: only digits, sign, dot and exponent letters, then parsed."""
-    text = f"trim({sql_name(name)})"
+    """SQL of ``decimal_float``: only digits, sign, dot and exponent letters, then parsed; what passes the type's range is no value."""
+    text, kind = f"trim({sql_name(name)})", dtype.simpleString()
     return (
         f"CASE WHEN length({text}) > 0 AND length(translate({text}, '0123456789+-.eE', '')) = 0 "
-        f"THEN try_cast({text} AS {dtype.simpleString()}) END"
+        f"THEN nullif(nullif(try_cast({text} AS {kind}), {kind}('Infinity')), {kind}('-Infinity')) END"
     )
 
 
@@ -90,8 +90,9 @@ def strict_iso_date(name: str) -> Column:
 def decimal_float(name: str, dtype: T.DataType = T.FloatType()) -> Column:
     """Nearest floating value of decimal text; NULL for text that is not a number.
 
-    Special words such as NaN or Infinity, type suffixes and hexadecimal
-    forms give NULL; the parse itself rejects malformed text.
+    Special words such as NaN or Infinity, type suffixes, hexadecimal forms
+    and numbers beyond the type's range give NULL; the parse itself rejects
+    malformed text.
     """
     return F.expr(decimal_float_sql(name, dtype))
 

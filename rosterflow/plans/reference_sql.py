@@ -30,7 +30,7 @@ def _date(c: str) -> str:
 
 def _float(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '{DECIMAL_TEXT.strip('^$')}') "
-            f"THEN TRY_CAST(trim({c}) AS FLOAT) END")
+            f"THEN nullif(nullif(TRY_CAST(trim({c}) AS FLOAT), 'inf'::FLOAT), '-inf'::FLOAT) END")
 
 
 def _cast(c: str) -> str:
@@ -305,3 +305,20 @@ def student_information_sql(load_time: str) -> str:
 def missing_data_entries_sql(load_time: str) -> str:
     """missing_data_entries stamped with a given load time literal."""
     return _with(f"SELECT *, TIMESTAMPTZ '{load_time}' AS loaded_on_date FROM quarantined")
+
+MISSING_DATA_BY_GROUP_SQL = _with(" UNION ALL ".join(
+    f"SELECT '{group}' AS group_column, {group} AS group_value, '{c}' AS missing_column, COUNT(*) AS group_rows, "
+    f"COUNT(*) FILTER ({c} IS NULL) AS missing_rows FROM flat GROUP BY {group} HAVING COUNT(*) FILTER ({c} IS NULL) > 0"
+    for group in ("sex", "state", "job_id", "current_career_path_id") for c in COLUMNS))
+
+_COMPARED = [("students", "clean", c, "text" if c in TEXT_COLUMNS else "number") for c in COLUMNS if c not in ("dob", "time_spent_hrs")] + [
+    (label, table, f.name, "text" if f.dataType.typeName() == "string" else "number")
+    for label, table, schema in (("courses", "courses", S.COURSES), ("jobs", "student_jobs", S.JOBS)) for f in schema.fields]
+_VALUES = " UNION ".join(
+    f"SELECT '{label}' AS tab, '{label}.{c}' AS col, '{kind}' AS kind, CAST({c} AS VARCHAR) AS value FROM {table} WHERE {c} IS NOT NULL"
+    for label, table, c, kind in _COMPARED)
+SHARED_VALUES_SQL = _with(f"""
+SELECT a.col AS child_column, b.col AS parent_column, any_value(n) AS distinct_values, COUNT(*) AS found_values
+FROM ({_VALUES}) a JOIN ({_VALUES}) b ON a.kind = b.kind AND a.value = b.value AND a.tab <> b.tab
+JOIN (SELECT col, COUNT(*) AS n FROM ({_VALUES}) GROUP BY col) c ON c.col = a.col
+GROUP BY 1, 2""")

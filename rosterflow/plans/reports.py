@@ -297,10 +297,31 @@ def eda_profile_students(spark: SparkSession, source: str) -> DataFrame:
     return measured.selectExpr(f"inline(array({rows}))")
 
 
+GROUPING_COLUMNS = ["sex", "state", "job_id", "current_career_path_id"]
+
+
+def missing_data_by_group(spark: SparkSession, source: str) -> DataFrame:
+    """Which columns lack values in each group of learners, by sex, state, job and career path.
+
+    Returns ``group_column``, ``group_value``, ``missing_column``, the group's
+    ``group_rows`` and those without a value. Values are taken as they are, NULL
+    is a group, and columns without a gap in a group do not appear. All
+    groupings come from one pass, and rows are counted before they are moved.
+    """
+    flat = sub.flat_students_of(spark, source)
+    groups = ", ".join(f"named_struct('group_column', {sql_string(c)}, 'group_value', {sql_name(c)})" for c in GROUPING_COLUMNS)
+    gaps = [f"{sql_name(c)} IS NULL AS _no_{i}" for i, c in enumerate(flat.columns)]
+    grouped = flat.selectExpr(f"inline(array({groups}))", *gaps).groupBy("group_column", "group_value").agg(
+        F.count(F.lit(1)).alias("group_rows"), *[F.expr(f"count_if(_no_{i}) AS _no_{i}") for i in range(len(flat.columns))])
+    counts = ", ".join(f"named_struct('missing_column', {sql_string(c)}, 'missing_rows', _no_{i})" for i, c in enumerate(flat.columns))
+    return grouped.selectExpr("group_column", "group_value", "group_rows", f"inline(array({counts}))").where("missing_rows > 0").select(
+        "group_column", "group_value", "missing_column", "group_rows", "missing_rows")
+
+
 __all__ = [
     "address_shape_report", "career_path_enrolment_summary", "conflicting_job_rows",
     "contact_info_issue_report", "distinct_career_paths_in_use", "distinct_job_ids_in_use",
-    "eda_profile_students", "job_id_counts", "orphan_career_path_ids", "orphan_job_ids",
+    "eda_profile_students", "job_id_counts", "missing_data_by_group", "orphan_career_path_ids", "orphan_job_ids",
     "preview_clean_students", "profile_missing_clean", "profile_missing_quarantine",
     "profile_missing_raw", "quarantine_by_missing_pattern", "reconcile_row_counts",
     "repeated_uuid_report", "students_by_birth_year", "students_by_sex", "students_by_state",

@@ -7,6 +7,7 @@ from the driver, unlike a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,6 +34,21 @@ def new_shared_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/rosterflow/{name}-{uuid.uuid4().hex}"
 
 
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Let ``checkpoint`` write to the cluster's shared folder.
+
+    A local session without one gets a temporary folder, as all its tasks run on
+    this machine. On a cluster that is an error: executors would not see it.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        local = context.master.split("[")[0] == "local"
+        if local and not spark.conf.get(CHECKPOINT_DIR_KEY, None):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoint-"))
+        else:
+            context.setCheckpointDir(shared_root(spark))
+
+
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """The rows written once to a new shared folder and read from there; the folder goes at the end.

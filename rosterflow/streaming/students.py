@@ -48,7 +48,8 @@ def read_student_stream(
     return name_by_position(reader.parquet(pattern), S.RAW_STUDENTS)
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_stream(stream_writer, checkpoint: str) -> None:
+    """Take in all that is there at the start, and wait for the end."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -82,7 +83,7 @@ def load_student_stream(
                 f"{quarantine_sink}/{BATCH_COLUMN}={batch_id}"
             )
 
-    _run(raw.writeStream.foreachBatch(write_batch), checkpoint)
+    run_stream(raw.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_clean_sink(spark: SparkSession, clean_sink: str) -> DataFrame:
@@ -119,7 +120,7 @@ def count_students_per_path_stream(
     """Keep a running count of clean learners per career path in ``sink``."""
     clean = sub.clean(sub.flatten(read_student_stream(spark, path, max_files_per_trigger)))
     counts = clean.groupBy("current_career_path_id").agg(F.count(F.lit(1)).alias("count"))
-    _run(_complete_to(counts, sink), checkpoint)
+    run_stream(_complete_to(counts, sink), checkpoint)
 
 
 def stream_students_per_career_path(
@@ -140,7 +141,7 @@ def profile_missing_stream(
     """Keep running missing-value counts of every flattened column in ``sink``."""
     flat = sub.flatten(read_student_stream(spark, path, max_files_per_trigger))
     profile = flat.agg(*missing_count_exprs(flat, S.STUDENT_COLUMNS))
-    _run(_complete_to(profile, sink), checkpoint)
+    run_stream(_complete_to(profile, sink), checkpoint)
 
 
 def stream_profile_missing(
