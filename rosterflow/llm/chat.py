@@ -73,6 +73,24 @@ class PartVisitor:
             tokens = F.when(part["kind"] == kind, expanded).otherwise(tokens)
         return F.struct(part["kind"].alias("kind"), part["uri"].alias("uri"), text.alias("shown"), tokens.alias("tokens"))
 
+    def is_text(self, part: Column) -> Column:
+        return ~F.coalesce(part["kind"].isin(*self.units_per_token), F.lit(False))
+
+    def visit_all(self, parts: Column) -> Column:
+        """Visit all parts, with neighbouring texts as one, since a control string may begin in one and end in the next."""
+        def first_of_run(part: Column, i: Column) -> Column:
+            return F.when((i == 0) | ~(self.is_text(part) & self.is_text(F.get(parts, i - 1))), i + 1)
+
+        runs = F.filter(F.transform(parts, first_of_run), lambda i: i.isNotNull())
+
+        def joined(start: Column, k: Column) -> Column:
+            first = F.get(parts, start - 1)
+            some = F.slice(parts, start, F.coalesce(F.get(runs, k + 1), F.size(parts) + 1) - start)
+            texts = F.array_join(F.transform(some, lambda p: F.coalesce(p["text"], F.lit(""))), "")
+            return F.when(self.is_text(first), text_part(texts)[0]).otherwise(first)
+
+        return F.transform(F.transform(runs, joined), self.visit)
+
 
 def text_part(text: Column) -> Column:
     """Content that is one text part."""
@@ -106,8 +124,8 @@ def format_messages(
     parts = messages.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
         F.coalesce(F.col(role), F.lit("")).alias("role"),
-        F.transform(F.filter(F.coalesce(F.col(content), F.array().cast(PARTS)), lambda p: p.isNotNull()),
-                    visitor.visit).alias("parts"))
+        F.filter(F.coalesce(F.col(content), F.array().cast(PARTS)), lambda p: p.isNotNull()).alias("given")).withColumn(
+        "parts", visitor.visit_all(F.col("given")))
     shown = parts.select(
         "conversation", "turn", "role", F.concat(F.lit(START), escape(F.col("role")), F.lit(MESSAGE)).alias("head"),
         F.array_join(F.transform("parts", lambda p: p["shown"]), "").alias("body"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm.neighbours import matrix, one_cell
-from rosterflow.llm.simhash import with_checkpoints
+from rosterflow.sources.scratch import ensure_checkpoints
 
 #: Once all gains above these shares of the largest are added, it is proven who can still be among the best.
 PAUSES = (1 / 4, 1 / 8, 1 / 16, 0, -1 / 8, -np.inf)
@@ -89,7 +89,7 @@ def top_products(
     for. Missing last numbers count as zero. Null ids and vectors that are null
     or hold a null take no part; an empty table gives no rows.
     """
-    with_checkpoints(vectors.sparkSession)
+    ensure_checkpoints(vectors.sparkSession)
 
     def rows_of(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<bigint>").alias("v")).where(

@@ -9,7 +9,6 @@ language with the shortest code is the text's.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -20,13 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.simhash import with_checkpoints
+from rosterflow.sources.scratch import ensure_checkpoints
+
 
 ORDER = 4  # bytes of the longest context
 START = b"\n" * ORDER  # stands before every text
 UNKNOWN = "und"
 BYTES_PER_BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+BYTES_PER_LOAD = 1 << 26  # of text, gathered before the models of all groups are read in turn
 BLOCK = 128  # neighbouring characters that count as one script
 GROUP = 8  # languages of one model; its tables have a column for each
 RESULT = "struct<lang:string,score:double,bits_per_byte:double,foreign:boolean>"
@@ -160,7 +160,7 @@ def letter_blocks(texts: list[str]) -> set[int]:
     """The blocks of characters that the texts' letters come from, without those of a stray quotation."""
     blocks = Counter()
     for c, n in Counter(chain.from_iterable(texts)).items():
-        if LETTER.match(c):
+        if c.isalpha():
             blocks[ord(c) // BLOCK] += n
     return {block for block, n in blocks.items() if 1000 * n >= blocks.total()}
 
@@ -184,7 +184,7 @@ class LanguageIdentifier:
         """Whether more than a twentieth of the letters are of scripts that no learned language uses."""
         if {ord(c) // BLOCK for c in {*text}} <= self.blocks:
             return False
-        letters = {c: n for c, n in Counter(text).items() if LETTER.match(c)}
+        letters = {c: n for c, n in Counter(text).items() if c.isalpha()}
         return 20 * sum(n for c, n in letters.items() if ord(c) // BLOCK not in self.blocks) > sum(letters.values())
 
     def identify(self, text: Column) -> Column:
@@ -196,10 +196,20 @@ class LanguageIdentifier:
         ``foreign`` marks texts with letters of scripts that no learned language
         uses: their code lengths say nothing about them.
         """
-        def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def gathered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            waiting = []
             for batch in batches:
+                waiting.append(batch)
+                if len(self.models) < 2 or sum(b.nbytes for b in waiting) >= BYTES_PER_LOAD:
+                    yield pa.concat_arrays(waiting)
+                    waiting = []
+            if waiting:
+                yield pa.concat_arrays(waiting)
+
+        def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in gathered(batches):
                 texts = [value or "" for value in batch.to_pylist()]
-                letters = [bool(LETTER.search(text)) for text in texts]
+                letters = [any(map(str.isalpha, text)) for text in texts]
                 foreign = [some and self.foreign(text) for text, some in zip(texts, letters)]
                 usable = np.array(letters, bool) & bool(self.languages)
                 raw = [text.encode() if use else b"" for text, use in zip(texts, usable)]
@@ -243,7 +253,7 @@ def train_languages(
         "lang", "place", "size", "text").distinct()
     languages = sorted(r["lang"] for r in sizes)
     if len(languages) > GROUP:
-        with_checkpoints(spark)
+        ensure_checkpoints(spark)
         some = some.checkpoint()
     models, blocks = [], set()
     for start in range(0, len(languages), GROUP):

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.order import total_before
-from rosterflow.llm.simhash import with_checkpoints
-from rosterflow.sources.scratch import staged
+from rosterflow.sources.scratch import ensure_checkpoints, staged
 
 RUN = 3  # digests hashed together
 WIDTH = 64  # characters of a digest
@@ -95,7 +94,7 @@ def merkle_manifest(rows: DataFrame, id_column: str, group_column: str, digest_c
     both. Rows that share an id are ordered by their digest, and repeated rows
     count as often as they occur. An empty table gives no rows.
     """
-    with_checkpoints(rows.sparkSession)
+    ensure_checkpoints(rows.sparkSession)
     # A sign before each name keeps the order and leaves room for null.
     named = F.coalesce(F.concat(F.lit("="), F.col(group_column).cast("string")), F.lit("-"))
     leaves = rows.select(

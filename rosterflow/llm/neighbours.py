@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm.simhash import with_checkpoints
+from rosterflow.sources.scratch import ensure_checkpoints
+
 
 NEIGHBOURS = 24
 LEVEL_SHARE = 16  # one vector in so many reaches the next level
-TOP = 4096  # vectors compared whole at most; a search through links compares about as many
+TOP = 64  # vectors compared whole at most
 BATCH = 512  # vectors added to a graph at once
-SHARDS = 8
-PER_SHARD = 100_000
+SHARDS = 8  # at least, unless they would hold fewer than LEAST
+LEAST = 250
+SHARD_BYTES = 64 << 20  # of a shard's vectors, as eight bytes a number
 QUERIES_PER_TASK = 20_000
 SEEN_CELLS = 1 << 26  # bounds the memory of one search
 PRODUCTS = 1 << 22  # formed at once when the top is compared
@@ -59,11 +61,12 @@ def search_graph(points: np.ndarray, links: np.ndarray, queries: np.ndarray, ent
 def choose(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count: int = NEIGHBOURS) -> np.ndarray:
     """Each node's neighbours: first those nearer to it than to any chosen before them, then the nearest others."""
     none = len(points) - 1
+    candidates = np.sort(candidates, axis=1)  # repeated ones stand side by side; equal products would part them
     products = np.matmul(points[candidates], points[nodes][..., None])[..., 0]
     products[(candidates == none) | (candidates == nodes[:, None])] = -np.inf
+    products[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -np.inf
     order = np.argsort(-products, axis=1, kind="stable")
     candidates, products = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(products, order, axis=1)
-    products[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -np.inf
     among = np.matmul(points[candidates], points[candidates].transpose(0, 2, 1))
     chosen = np.zeros(candidates.shape, bool)
     covered = np.full(candidates.shape, -np.inf, np.float32)
@@ -91,7 +94,7 @@ class Graph:
         self.layers: list[np.ndarray] = [] if layers is None else layers
         sizes = [len(vectors)]
         while sizes[-1] > most:
-            sizes.append(sizes[-1] // LEVEL_SHARE)
+            sizes.append(max(most // 4, sizes[-1] // LEVEL_SHARE))
         self.top = sizes.pop()
         if layers is None:
             for size in reversed(sizes):
@@ -162,6 +165,11 @@ def one_cell(column: pa.ChunkedArray, kind: pa.DataType) -> pa.ListArray:
     return whole.cast(pa.list_(pa.list_(kind)))
 
 
+def shard_count(vectors: int, numbers: int) -> int:
+    """Shards for so many vectors with so many numbers in all; none holds more than ``SHARD_BYTES`` of them, give or take."""
+    return max(1, min(SHARDS, vectors // LEAST), -(-8 * numbers // SHARD_BYTES))
+
+
 INDEX = "shard int, vectors array<array<double>>, ids array<array<bigint>>, layers array<array<int>>"
 
 
@@ -180,7 +188,7 @@ def nearest_vectors(
     lost. Null ids and vectors that are null, zero or hold null or non-finite
     numbers take no part. An empty table gives no rows.
     """
-    with_checkpoints(vectors.sparkSession)
+    ensure_checkpoints(vectors.sparkSession)
     usable = """id IS NOT NULL AND exists(v, x -> x <> 0) AND NOT exists(v, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"""
 
     def rows_of(df: DataFrame) -> DataFrame:
@@ -189,7 +197,8 @@ def nearest_vectors(
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     points = rows_of(vectors).distinct().withColumn("n", first).where(F.col("n") <= count + 1).groupBy("v").agg(
         F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
-    shards = max(SHARDS, -(-points.count() // PER_SHARD))
+    total, numbers = points.agg(F.count("*"), F.sum(F.size("v"))).first()
+    shards = shard_count(total, numbers or 0)
 
     def build(shard: pa.Table) -> pa.Table:
         # Hash order is random, so the first points are a fair sample for the upper layers.

@@ -48,8 +48,10 @@ BASE_RULES = (
 ISSUED_RULES = (
     Rule("github", r"gh[opsru]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
+    # Up to its last line. Of a key that is cut off, what looks like one: long runs, and the piece after them.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+         r"|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{40,}+)++(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]++)?)?"),
 )
 
 
@@ -127,7 +129,7 @@ class SecretScanner:
         for query in self.queries:
             left = np.ones(len(texts), bool)
             for clause in query:
-                left &= np.any([postings[[self.number[t] for t in some], :-1].all(axis=0) for some in clause], axis=0)
+                left &= np.any([postings[[self.number[t] for t in some if t in self.number], :-1].all(axis=0) for some in clause], axis=0)
             found.append(np.flatnonzero(left))
         return found
 

@@ -165,8 +165,8 @@ class Pieces:
         plans: list[tuple[float, tuple[tuple[int, bytes], ...]]] = [(0.0, ())]
         for _, i in cheapest:
             others = self.several(words[i], count)
-            plans = nsmallest(count, [(lost + others[0][0] - score, changes + (((i, ids),) if k else ()))
-                                      for lost, changes in plans for k, (score, ids) in enumerate(others)])
+            plans = nsmallest(count, [(lost + others[0][0] - score, changes + ((i, ids),))
+                                      for lost, changes in plans for score, ids in others])
         parts, out = [ids for ids, _, _ in known], []
         for lost, changes in plans:
             own = parts.copy() if changes else parts

@@ -9,22 +9,24 @@ search each shard; every close pair meets in some leaf.
 
 from __future__ import annotations
 
-import tempfile
+import pickle
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rosterflow.sources.scratch import new_shared_folder
+from rosterflow.operators.graph import connected
+from rosterflow.sources.scratch import ensure_checkpoints
 
 SHINGLES_PER_BLOCK = 50_000
 LEAF = 512  # fingerprints compared with one another directly
 PER_SHARD = 50_000
-SAMPLE = 16_384  # fingerprints from which the upper levels choose borders, at least
-SAMPLE_PER_SHARD = 256
+SAMPLE = 16_384  # fingerprints from which the upper levels choose borders
 SIGN = 1 << 63
 
 
@@ -140,43 +142,51 @@ def deal_out(points: np.ndarray, tree: list | None, bits: int, shard: int = 1) -
             yield from deal_out(part, subtree, bits, 2 * shard + side)
 
 
-def choose_borders(points: DataFrame, bits: int) -> list | None:
-    """The upper tree for a table of distinct fingerprints (column ``point``), from a sample that grows with its shards."""
-    total = points.count()
-    size = max(SAMPLE, SAMPLE_PER_SHARD * total // PER_SHARD)
-    sample = points.select("point").where(
-        F.pmod(F.xxhash64("point"), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1.0, size / max(1, total)))))
-    return upper_tree(np.sort(sample.limit(2 * size).toArrow().column(0).to_numpy()), total / PER_SHARD, bits)
+def sampled(points: DataFrame, share: Column) -> DataFrame:
+    """A share of the points, always the same ones."""
+    return points.where(F.pmod(F.xxhash64("point"), F.lit(1 << 40)) < share * (1 << 40))
 
 
-def with_checkpoints(spark: SparkSession) -> None:
-    """Give a session without a checkpoint folder one; only local sessions lack it."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoint-"))
+def dealt(points: DataFrame, bits: int) -> DataFrame:
+    """Distinct fingerprints (column ``point``) in shards where all close pairs meet, of about ``PER_SHARD`` each.
 
+    A sample of fixed size gives the first borders. Shards that are still too
+    large get borders from samples of their own, and are dealt out again in
+    parts, so that neither the driver nor a task ever holds more than a sample.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, some in deal_out(batch.column(0).to_numpy(), first, bits):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), shard)), pa.array(some)], ["shard", "point"])
 
-def connected(links: DataFrame) -> DataFrame:
-    """The smallest node that each linked node (columns ``a``, ``b``) can reach, as ``node`` and ``root``.
+    def borders(sample: pa.Table) -> pa.Table:
+        tree = upper_tree(np.sort(sample.column("point").to_numpy()), sample.column("size")[0].as_py() / PER_SHARD, bits)
+        return pa.table({"shard": sample.column("shard")[:1], "tree": [pickle.dumps(tree)]})
 
-    Alternates large and small stars: every node's neighbours are hung on the
-    smallest of them until nothing moves. Sums per node are formed before the
-    shuffle, so a node with very many neighbours is no burden.
-    """
-    def star(pairs: DataFrame, large: bool) -> DataFrame:
-        both = pairs.select("a", "b").union(pairs.select(F.col("b"), F.col("a"))) if large else pairs
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        moved = both.join(lowest, "a")
-        hung = moved.where("b > a" if large else "b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        own = hung if large else hung.union(lowest.select("a", F.col("low").alias("b")))
-        return own.where("a <> b").distinct()
-
-    state = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
-    now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    before, after = None, now.select(state).first()[0]
-    while after != before:
-        now = star(star(now, True), False).checkpoint()
-        before, after = after, now.select(state).first()[0]
-    return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    def deal_again(part: pa.Table, tree: pa.Table) -> pa.Table:
+        root = pickle.loads(tree.column("tree")[0].as_py()) if len(tree) else None
+        shard = part.column("shard")[0].as_py() if len(part) else 0
+        shards, some = zip(*deal_out(part.column("point").to_numpy(), root, bits, shard))
+        return pa.table({"shard": np.repeat(np.array(shards, np.int64), [len(s) for s in some]), "point": np.concatenate(some)})
+
+    total = points.count()
+    sample = sampled(points.select("point"), F.lit(min(1.0, SAMPLE / max(1, total)))).limit(2 * SAMPLE)
+    first = upper_tree(np.sort(sample.toArrow().column(0).to_numpy()), total / PER_SHARD, bits)
+    now, done, tried = points.select("point").mapInArrow(deal, "shard long, point long").checkpoint(), [], None
+    while True:
+        sizes = now.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > 2 * PER_SHARD)
+        # A shard that keeps its number was not parted, and no other sample would part it.
+        sizes = (sizes if tried is None else sizes.join(tried, "shard", "left_anti")).checkpoint()
+        if sizes.isEmpty():
+            return reduce(DataFrame.union, done, now)
+        done.append(now.join(sizes, "shard", "left_anti"))
+        large = now.join(sizes, "shard").withColumn("part", F.pmod(F.xxhash64("point"), F.ceil(F.col("size") / PER_SHARD)))
+        trees = sampled(large, SAMPLE / F.col("size")).select("shard", "point", "size").groupBy("shard").applyInArrow(
+            borders, "shard long, tree binary").join(sizes, "shard").select(
+            "shard", "tree", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("size") / PER_SHARD) - 1)).alias("part"))
+        now = large.select("shard", "part", "point").groupBy("shard", "part").cogroup(trees.groupBy("shard", "part")).applyInArrow(
+            deal_again, "shard long, point long").checkpoint()
+        tried = sizes.select("shard")
 
 
 def near_duplicates(
@@ -193,21 +203,15 @@ def near_duplicates(
     component. Other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    with_checkpoints(spark)
+    ensure_checkpoints(spark)
     hashed = docs.select(F.col(id_column).alias("id"), fingerprints(F.col(text_column), length, seed).alias("point")).checkpoint()
     points = hashed.groupBy("point").agg(F.min("id").alias("id")).checkpoint()
-    tree = choose_borders(points, bits)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, some in deal_out(batch.column(0).to_numpy(), tree, bits):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), shard)), pa.array(some)], ["shard", "point"])
 
     def search(shard: pa.Table) -> pa.Table:
         a, b = close_links(shard.column("point").to_numpy(), bits)
         return pa.table({"a": a, "b": b})
 
-    links = points.select("point").mapInArrow(deal, "shard long, point long").groupBy("shard").applyInArrow(search, "a long, b long")
+    links = dealt(points, bits).groupBy("shard").applyInArrow(search, "a long, b long")
     roots = connected(links)
     rooted = points.join(roots, F.col("point") == F.col("node"), "left").select(
         "point", "id", F.coalesce("root", "point").alias("root"))
@@ -223,14 +227,13 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     is left, unless their texts differ, and rows without an id are left only
     where none of their group has one. Takes the options of ``near_duplicates``.
     """
-    spark = docs.sparkSession
-    with_checkpoints(spark)
-    key = max(docs.columns, key=len) + "_row"  # longer than any column, so unlike all
-    # Written once, as the numbers may change when the rows are read again.
-    written = new_shared_folder(spark, "numbered")
-    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(written)
-    numbered = spark.read.parquet(written)
-    rows = numbered.select(F.struct(F.col(id_column).isNull(), F.col(id_column), F.col(key).alias("key")).alias("row"),
-                           F.col(text_column).alias("text"))
-    repeated = near_duplicates(rows, "row", "text", **options).where("row.key <> component_id.key")
-    return numbered.join(repeated.select(F.col("row.key").alias(key)), key, "left_anti").select(docs.columns)
+    ensure_checkpoints(docs.sparkSession)
+    # Rows equal in all columns share a key; any of them will do.
+    values = [F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, T.MapType) else F.col(f.name) for f in docs.schema.fields]
+    key = F.struct(F.xxhash64(*values), F.xxhash64(F.lit(0), *values))
+    rows = docs.select(F.struct(F.col(id_column).isNull(), F.col(id_column), key.alias("key")).alias("row"), F.col(text_column).alias("text"))
+    found = near_duplicates(rows, "row", "text", **options).groupBy(F.col("row.key").alias("_key")).agg(
+        F.count("*").alias("n"), F.bool_or(F.col("row") == F.col("component_id")).alias("kept")).checkpoint()
+    once = docs.join(found.where("NOT kept OR n > 1").select("_key"), key == F.col("_key"), "left_anti")
+    repeated = docs.join(found.where("kept AND n > 1").select("_key"), key == F.col("_key")).dropDuplicates(["_key"])
+    return once.union(repeated.select(docs.columns))

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.simhash import with_checkpoints
+from rosterflow.sources.scratch import ensure_checkpoints
+
 
 CHAIN = 128  # words; longer texts are tagged in several chains
 TOKENS_PER_BLOCK = 400_000
@@ -233,7 +234,7 @@ def train_tagger(
     of a label stay within ``sample_bytes``. An id with several labels is toxic
     if one says so; rows without a label, id or text teach nothing.
     """
-    with_checkpoints(docs.sparkSession)
+    ensure_checkpoints(docs.sparkSession)
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("toxic")).dropna().groupBy("id").agg(
         (F.max("toxic") == 1).alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.order import total_before
-from rosterflow.llm.simhash import with_checkpoints
+from rosterflow.sources.scratch import ensure_checkpoints
 
 SHARD_SIZE = 20_000  # turns and conversations; a longer conversation fills a shard of its own
 ROOT = bytes(16)
@@ -146,7 +146,7 @@ def prefix_trie(
     to no conversation. Other columns are ignored, and an empty table gives no
     rows. Texts are replaced by their digests before anything is moved.
     """
-    with_checkpoints(turns.sparkSession)
+    ensure_checkpoints(turns.sparkSession)
     role_text, said = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (role, text))
     digest = F.substring(F.unhex(F.sha2(F.concat(F.octet_length(role_text).cast("string"), F.lit(":"), role_text, said), 256)), 1, 16)
     spoken = turns.where(F.col(conversation).isNotNull()).select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
+from rosterflow.sources.scratch import shared_root
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, workdir):
@@ -30,7 +32,10 @@ def test_stages_take_effect_and_keep_clean_documents(spark, workdir):
     left = {r["doc_id"]: r for r in docs.collect()}
     assert set(left) == {i for i in range(200) if i % 4} | {903}
     assert left[903]["text"].endswith("[redacted]") and left[903]["n_chars"] == len(left[903]["text"])
+    folder = shared_root(spark).removeprefix("file:") + "/rosterflow"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     packed = corpus_pipeline.run(spark, workdir)
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["packed"]
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(left)
 
 

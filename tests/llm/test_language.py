@@ -83,10 +83,10 @@ def test_every_language_is_learned(spark):
 
 
 def test_texts_in_scripts_that_were_not_learned_are_marked(spark):
-    docs = spark.createDataFrame([(1, "the cat sat on the mat", "en"), (2, "แมวนั่งบนเสื่อ", None), (3, "a – b", None), (4, "12", None)],
+    docs = spark.createDataFrame([(1, "the cat sat on the mat", "en"), (2, "แมวนั่งบนเสื่อ", None), (3, "a – b", None), (4, "½ 12 ² ①", None)],
                                  "doc_id long, text string, lang string")
-    found = docs.select("doc_id", train_languages(docs).identify(F.col("text"))["foreign"]).collect()
-    assert {tuple(r) for r in found} == {(1, False), (2, True), (3, False), (4, False)}
+    found = docs.select("doc_id", train_languages(docs).identify(F.col("text")).alias("found")).select("doc_id", "found.foreign", "found.lang")
+    assert {tuple(r) for r in found.collect()} == {(1, False, "en"), (2, True, "en"), (3, False, "en"), (4, False, "und")}
 
 
 def test_later_text_of_long_documents_teaches(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from rosterflow.llm.neighbours import Graph, nearest_vectors
+from rosterflow.llm.neighbours import Graph, nearest_vectors, shard_count
 
 
 def test_recall_and_order(spark):
@@ -53,7 +53,12 @@ def test_groups_far_apart_are_all_searched(spark, size, groups):
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     true = {(q, int(i)) for q in range(0, size, 7) for i in np.argsort(-products[q])[:20]}
-    assert len(found & true) >= 0.98 * len(true)
+    assert len(found) == len(true) and len(found & true) >= 0.98 * len(true)
+
+
+def test_shards_are_sized_by_bytes():
+    assert [shard_count(n, 64 * n) for n in (0, 3, 500, 10_000)] == [1, 1, 2, 8]
+    assert shard_count(10 ** 7, 1024 * 10 ** 7) == 1221 and shard_count(10 ** 7, 64 * 10 ** 7) == 77
 
 
 def test_links_lead_to_groups_that_upper_layers_lack():
@@ -64,6 +69,7 @@ def test_links_lead_to_groups_that_upper_layers_lack():
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     graph = Graph(vectors, most=400)
     assert graph.top == 375 and len(graph.layers) == 1
+    assert len(Graph(vectors[:250]).layers) == 1 and len(Graph(vectors).layers) == 2
     asked = np.concatenate([np.arange(0, 6000, 50), np.arange(3000, 6000, 100)])
     near = graph.nearest(vectors[asked], 160)
     true = np.argsort(-(vectors[asked] @ vectors.T), axis=1)[:, :20]

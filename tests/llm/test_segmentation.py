@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -63,6 +64,17 @@ def test_best_of_whole_texts(pieces):
     assert len({ids for _, ids in got}) == 4
 
 
+def test_tied_words_give_different_segmentations(pieces):
+    tied = [SPACE + "iemente.&&&", SPACE + "&&&"]
+    for words in ([tied[0]], tied, [tied[1]] * 2, [SPACE + "in", *tied[1:], SPACE + "ten", tied[1]]):
+        pieces.learn(words)
+        got = pieces.segment(words, 5)
+        assert len({ids for _, ids in got}) == len(got) == 5
+        each = [sorted((s for s, _ in all_ways(pieces, w)), reverse=True)[:5] for w in words]
+        best = sorted(map(sum, itertools.product(*each)), reverse=True)[:5]
+        assert np.allclose([s for s, _ in got], best)
+
+
 def test_round_trip(spark):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(TEXTS + TEXTS[3:5])], "doc_id long, text string, rank int")
     out = segment_documents(docs, MODEL).withColumn("back", decoded(F.col("ids"), MODEL)).collect()

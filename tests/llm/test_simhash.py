@@ -97,9 +97,16 @@ def test_one_row_is_left_of_each_group_whatever_its_ids(spark):
 
 
 def test_shards_stay_small_however_many_there_are(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SAMPLE", 1000)
+    monkeypatch.setattr(simhash, "SAMPLE", 1000)  # too few for all borders at once
     monkeypatch.setattr(simhash, "PER_SHARD", 200)
     points = spark.range(20_000).selectExpr("xxhash64(id) as point")
-    tree = simhash.choose_borders(points, 2)
-    every = np.array([r["point"] for r in points.collect()], np.int64)
-    assert max(len(some) for _, some in simhash.deal_out(every, tree, 2)) <= 2 * simhash.PER_SHARD
+    points = points.union(points.selectExpr("point ^ 5"))
+    shards: dict[int, set[int]] = {}
+    for shard, point in simhash.dealt(points, 2).collect():
+        shards.setdefault(shard, set()).add(point)
+    assert max(map(len, shards.values())) <= 2 * simhash.PER_SHARD
+    holders: dict[int, set[int]] = {}
+    for shard, some in shards.items():
+        for point in some:
+            holders.setdefault(point, set()).add(shard)
+    assert all(holders[r["point"]] & holders[r["point"] ^ 5] for r in points.collect())
