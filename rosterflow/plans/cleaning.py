@@ -2,7 +2,7 @@
 
 Each function takes a session and a source (a folder of Parquet tables or a
 JDBC URL) and returns a lazy DataFrame over the whole table. None of these
-shuffles except the de-duplication and the diagnostic self-join.
+shuffles except the de-duplication.
 """
 
 from __future__ import annotations
