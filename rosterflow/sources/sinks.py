@@ -37,7 +37,7 @@ def write_table(
     if is_jdbc(target):
         props = dict(jdbc_properties or {})
         props.setdefault("truncate", "false")
-        df.write.jdbc(target, jdbc_table_name(table), mode="overwrite", properties=props)
+        df.write.jdbc(target, jdbc_table_name(df.sparkSession, target, table), mode="overwrite", properties=props)
     else:
         df.write.mode("overwrite").parquet(target_path(target, table))
 
@@ -73,5 +73,5 @@ def read_table(
         props.setdefault("pushDownPredicate", "false")
         ranges = {} if partition_column is None else {
             "column": partition_column, "lowerBound": lower_bound, "upperBound": upper_bound, "numPartitions": num_partitions}
-        return spark.read.jdbc(target, jdbc_table_name(table), properties=props, **ranges)
+        return spark.read.jdbc(target, jdbc_table_name(spark, target, table), properties=props, **ranges)
     return spark.read.parquet(target_path(target, table))

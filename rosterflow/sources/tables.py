@@ -21,14 +21,13 @@ def is_jdbc(source: str) -> bool:
     return source.startswith("jdbc:")
 
 
-def jdbc_table_name(table: str) -> str:
-    """Quoted identifier, so the database keeps and matches the exact name.
+def jdbc_table_name(spark: SparkSession, url: str, table: str) -> str:
+    """The name in the quotes of the URL's database, which so keeps and matches it exactly.
 
     A name the caller already quoted is used as given.
     """
-    if table.startswith('"'):
-        return table
-    return '"' + table.replace('"', '""') + '"'
+    quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(table)
+    return table if table[:1] == quoted[:1] else quoted
 
 
 def table_path(folder: str, table: str) -> str:
@@ -75,11 +74,11 @@ def scan_table(
         props = dict(jdbc_properties or {})
         if partition_column is not None:
             raw = spark.read.jdbc(
-                source, jdbc_table_name(table), column=partition_column, lowerBound=lower_bound,
+                source, jdbc_table_name(spark, source, table), column=partition_column, lowerBound=lower_bound,
                 upperBound=upper_bound, numPartitions=num_partitions, properties=props,
             )
         else:
-            raw = spark.read.jdbc(source, jdbc_table_name(table), properties=props)
+            raw = spark.read.jdbc(source, jdbc_table_name(spark, source, table), properties=props)
     else:
         raw = spark.read.parquet(table_path(source, table))
     if partitions is not None:

@@ -212,3 +212,34 @@ def test_a_jdbc_source_gets_its_own_login_and_ranges(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         read_table(spark, "jdbc:none:", "job_info", {"user": "writer"}, **ranges)
     assert asked[1][1]["numPartitions"] == 3
+
+
+def test_each_database_is_asked_in_its_own_words(spark, workdir, monkeypatch):
+    reader, asked = type(spark.read), []
+
+    def options(self, **given):
+        asked.append(given)
+        raise RuntimeError("no database here")
+
+    def jdbc(self, url, table, **given):
+        asked.append(table)
+        raise RuntimeError("no database here")
+
+    source = write_source(spark, f"{workdir}/src", [student(1)])
+    monkeypatch.setattr(reader, "options", options)
+    monkeypatch.setattr(reader, "jdbc", jdbc)
+    for url, schema, name in (("jdbc:mysql://db/x", "= DATABASE()", "`job_info`"), ("jdbc:sqlserver://db", "= SCHEMA_NAME()", '"job_info"'),
+                              ("jdbc:postgresql://db/x", "= current_schema()", '"job_info"'), ("jdbc:oracle:thin:@db", "user_tables", '"job_info"')):
+        asked.clear()
+        with pytest.raises(RuntimeError):
+            load.run_load(spark, source, url, LOAD_TIME, jdbc_properties={"user": "writer"})
+        with pytest.raises(RuntimeError):
+            read_table(spark, url, "job_info")
+        with pytest.raises(RuntimeError):
+            read_table(spark, url, name)
+        assert asked[0]["url"] == url and schema in asked[0]["query"] and asked[0]["user"] == "writer"
+        assert asked[1:] == [name, name]
+    asked.clear()
+    with pytest.raises(RuntimeError):
+        load.load_subscriber_db_jdbc(spark, source, "jdbc:other:x", LOAD_TIME, catalog_query="SELECT a, b FROM c")
+    assert asked[0]["query"] == "SELECT a, b FROM c"
