@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.projection import load_timestamp
+from rosterflow.plans import schemas as S
+from rosterflow.plans.erasure import without_erased
 from rosterflow.sources.sinks import read_table, write_table
 from rosterflow.sources.versions import new_version, publish, published
 
-VALID, ENDED = "valid", "ended"
+VALID, ENDED = S.HISTORY_TABLES
 
 
 def record_load(clean: DataFrame, target: str, load_time: datetime | str) -> None:
@@ -29,7 +31,7 @@ def record_load(clean: DataFrame, target: str, load_time: datetime | str) -> Non
     """
     spark, at = clean.sparkSession, load_timestamp(load_time)
     folders, folder = published(spark, target), new_version(target)
-    now = clean.withColumns({"_from": F.lit(None).cast("timestamp"), "_here": F.lit(True)})
+    now = without_erased(clean, target).withColumns({"_from": F.lit(None).cast("timestamp"), "_here": F.lit(True)})
     if folders:
         last = read_table(spark, folders[-1], VALID)
         if last.where(F.col("as_of") >= at).limit(1).count():

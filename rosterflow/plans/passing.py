@@ -18,6 +18,7 @@ from rosterflow.functions.sql import sql_name
 from rosterflow.operators.projection import conform, drop_incomplete, quarantine_incomplete
 from rosterflow.plans import schemas as S
 from rosterflow.plans import subscribers as sub
+from rosterflow.plans.erasure import without_erased
 from rosterflow.plans.targets import target_frames
 from rosterflow.sources.scratch import new_shared_folder, staged
 from rosterflow.sources.sinks import read_table, write_table
@@ -66,7 +67,7 @@ def load_passing(
         if progress is not None:
             progress(table)
 
-    with staged(sub.flatten(raw), "flattened") as flat, staged(
+    with staged(sub.flatten(without_erased(raw, target)), "flattened") as flat, staged(
             judge(sub.complete_rows(flat), courses, jobs), "judged") as judged:
         failing = judged.where("size(reasons) > 0").select("given.*", "reasons")
         passing = judged.where("size(reasons) = 0").select(*S.STUDENT_COLUMNS)
@@ -99,7 +100,8 @@ def load_at_once(
     if no learner row passes. Run a stopped load again from the start.
     """
     folder = new_version(target)
-    complete = set(S.TARGET_TABLES) <= set(load_passing(raw, raw_courses, raw_jobs, folder, load_time, progress))
+    complete = set(S.TARGET_TABLES) <= set(
+        load_passing(without_erased(raw, target), raw_courses, raw_jobs, folder, load_time, progress))
     if complete:
         publish(raw.sparkSession, target, [folder])
     return complete

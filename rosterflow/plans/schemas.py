@@ -121,6 +121,12 @@ REFUSED_STUDENTS = "refused_students"
 REFUSED_COURSES = "refused_courses"
 REFUSED_JOBS = "refused_jobs"
 
+# Versions of learner rows that are valid, and those that a load ended.
+HISTORY_TABLES = ["valid", "ended"]
+
+# Ids of learners whom no load may bring back.
+ERASED_LEARNERS = "erased_learners"
+
 # The four narrow student tables cut from the clean table; all share uuid.
 STUDENT_GROUPS = {
     STUDENT_INFORMATION: ["uuid", "name", "job_id", "current_career_path_id"],

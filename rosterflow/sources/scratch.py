@@ -49,6 +49,12 @@ def ensure_checkpoints(spark: SparkSession) -> None:
             context.setCheckpointDir(shared_root(spark))
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from ``new_shared_folder`` once its rows are no longer needed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """The rows written once to a new shared folder and read from there; the folder goes at the end.
@@ -62,5 +68,4 @@ def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
         df.write.parquet(folder)
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(spark, folder)

@@ -8,6 +8,7 @@ the tables it had. Folders no longer named stay, for readers that still use them
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -21,6 +22,13 @@ def new_version(target: str) -> str:
     return f"{target.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
 
 
+def versions(spark: SparkSession, target: str) -> list[str]:
+    """All folders of ``new_version`` below the target: published, replaced or left by a write that stopped."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    names = [found.getPath().getName() for found in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    return [f"{target.rstrip('/')}/{name}" for name in sorted(names) if re.fullmatch(r"\d{8}T\d{6}-[0-9a-f]{32}", name)]
+
+
 def publish(spark: SparkSession, target: str, folders: list[str]) -> None:
     """Switch readers of the target to these folders below it, in one step."""
     hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
