@@ -162,18 +162,16 @@ class Pieces:
         known = [self.best[word] for word in words]
         total = sum(score for _, score, _ in known)
         cheapest = nsmallest(count - 1, ((cost, i) for i, (_, _, cost) in enumerate(known) if cost < np.inf))
-        plans: list[tuple[float, tuple[tuple[int, bytes], ...]]] = [(0.0, ())]
-        for _, i in cheapest:
-            others = self.several(words[i], count)
-            plans = nsmallest(count, [(lost + others[0][0] - score, changes + ((i, ids),))
-                                      for lost, changes in plans for score, ids in others])
-        parts, out = [ids for ids, _, _ in known], []
-        for lost, changes in plans:
-            own = parts.copy() if changes else parts
-            for i, ids in changes:
-                own[i] = ids
-            out.append((total - lost, b"".join(own)))
-        return out
+        # Only these words can differ; the stretches between them are put together once for all results.
+        parts, start = [ids for ids, _, _ in known], 0
+        plans: list[tuple[float, tuple[bytes, ...]]] = [(0.0, ())]
+        for i in sorted(i for _, i in cheapest):
+            same, others = b"".join(parts[start:i]), self.several(words[i], count)
+            plans = nsmallest(count, [(lost + others[0][0] - score, before + (same, ids))
+                                      for lost, before in plans for score, ids in others])
+            start = i + 1
+        rest = b"".join(parts[start:])
+        return [(total - lost, b"".join((*before, rest))) for lost, before in plans]
 
 
 @lru_cache(maxsize=2)
