@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from rosterflow.plans import schemas as S
-from rosterflow.streaming.repair import repair_quarantine, still_quarantined
+from rosterflow.streaming.repair import completed, repair_quarantine, still_quarantined
 from rosterflow.streaming.students import read_clean_sink
 from tests.helpers import bag
 
@@ -40,3 +40,18 @@ def test_order_and_restarts_make_no_difference(spark, workdir):
     assert released[0] == released[1] and sorted(shown, key=repr) == [
         (1, "Ann", "2000-01-01", "F", "1 Way", 7), (1, "Ann", "2000-01-01", "F", "1 Way", 7), (1, "Ann", "2001-01-01", "M", "1 Way", 7),
         (3, "Ann", "2000-01-01", "F", "1 Way", None)]
+
+
+def test_an_answer_without_an_id_repairs_nobody(spark, workdir):
+    rows, answers = [row(None, name=None), row(5, name=None)], [answer(None, name="Ann"), answer(5, name="Eve"), answer(5, name="Ada")]
+    for kind, some in (("rows", rows), ("answers", answers)):
+        spark.createDataFrame(some, S.FLAT_STUDENTS).coalesce(1).write.parquet(f"{workdir}/{kind}")
+    streams = [spark.readStream.schema(S.FLAT_STUDENTS).parquet(f"{workdir}/{k}") for k in ("rows", "answers")]
+    repair_quarantine(*streams, f"{workdir}/clean", f"{workdir}/checkpoint")
+    assert bag(read_clean_sink(spark, f"{workdir}/clean").select("uuid", "name")) == [(5, "Eve")]
+    assert bag(still_quarantined(spark, f"{workdir}/checkpoint")) == [row(None, name=None)]
+
+
+def test_learners_are_not_handed_to_python_one_by_one(spark):
+    arrived = spark.createDataFrame([], S.FLAT_STUDENTS).selectExpr("*", "false AS _answer", "0L AS _place", "0 AS batch_id")
+    assert "Python" not in completed(arrived)._jdf.queryExecution().toString()
