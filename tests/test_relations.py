@@ -9,7 +9,7 @@ import pytest
 
 from rosterflow.operators.graph import connected
 from rosterflow.plans import relations
-from rosterflow.plans.people import one_id_per_person
+from rosterflow.plans.people import nearly_same, one_id_per_person
 from tests.helpers import bag, contact, raw_students, student
 
 
@@ -62,3 +62,19 @@ def test_one_typing_error_still_is_the_same_person(spark):
             person = {uuid: new if p == old else p for uuid, p in person.items()}
     raw = raw_students(spark, [student(i, name=n, dob=d, contact_info=contact(email=e)) for i, n, d, e in [*rows, *rows[:5]]])
     assert dict(map(tuple, one_id_per_person(raw).collect())) == person
+
+
+def test_names_of_every_length_meet_without_moving_their_keys(spark):
+    draw = random.Random(5)
+    names = sorted({"".join(draw.choice("ab") for _ in range(draw.randint(1, 9))) for _ in range(150)})
+    near = {name: {name[:i] + new + name[i + cut:] for i in range(len(name) + 1) for cut in (0, 1) for new in ("", "a", "b")} for name in names}
+    table = spark.createDataFrame([(i, "1990-01-01", name) for i, name in enumerate(names)], "uuid long, dob string, name string")
+    links = nearly_same(table, 3)
+    root = {i: i for i in range(len(names))}
+    for a, b in itertools.combinations(range(len(names)), 2):
+        if names[b] in near[names[a]]:
+            old, new = sorted((root[a], root[b]), reverse=True)
+            root = {i: new if r == old else r for i, r in root.items()}
+    assert {i: r for i, r in root.items() if i != r} == dict(map(tuple, connected(links).collect()))
+    # The rows are dealt once, before each name is taken apart.
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
