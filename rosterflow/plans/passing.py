@@ -25,14 +25,16 @@ from rosterflow.sources.sinks import read_table, write_table
 from rosterflow.sources.versions import new_version, publish, published
 
 
-def judge(complete: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Complete learner rows cast to the clean schema, with ``reasons`` to refuse them and the uncast row as ``given``.
+def judge(flat: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Flattened learner rows cast to the clean schema, with ``reasons`` to refuse them and the uncast row as ``given``.
 
     The reasons are NULLs left by failed casts, hours below zero, and job and
-    path ids that the lookups lack; a row without any is fit to load.
+    path ids that the lookups lack; a row without any is fit to load. Incomplete
+    rows are not judged: their reasons are NULL.
     """
-    given = complete.withColumn("given", F.struct(*complete.columns))
-    judged = conform(given, T.StructType([*S.CLEAN_STUDENTS.fields, given.schema["given"]]))
+    whole = " AND ".join(f"{sql_name(c)} IS NOT NULL" for c in S.STUDENT_COLUMNS)
+    given = flat.withColumns({"given": F.struct(*S.STUDENT_COLUMNS), "whole": F.expr(whole)})
+    judged = conform(given, T.StructType([*S.CLEAN_STUDENTS.fields, given.schema["given"], given.schema["whole"]]))
     for column, lookup, key in (("job_id", jobs, "job_id"), ("current_career_path_id", courses, "career_path_id")):
         known = lookup.select(F.col(key).alias(f"known_{column}")).distinct()
         judged = judged.join(known, F.col(column) == F.col(f"known_{column}"), "left")
@@ -41,7 +43,8 @@ def judge(complete: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame
     for column in ("job_id", "current_career_path_id"):
         failures[f"foreign_key {column}"] = f"{column} IS NOT NULL AND known_{column} IS NULL"
     reasons = ", ".join(f"CASE WHEN {failures[name]} THEN '{name}' END" for name in sorted(failures))
-    return judged.select(*S.STUDENT_COLUMNS, "given", F.expr(f"array_compact(array({reasons}))").alias("reasons"))
+    return judged.withColumn("reasons", F.expr(f"IF(whole, array_compact(array({reasons})), NULL)")).select(
+        *S.STUDENT_COLUMNS, "given", "reasons")
 
 
 def load_passing(
@@ -67,15 +70,15 @@ def load_passing(
         if progress is not None:
             progress(table)
 
-    with staged(sub.flatten(without_erased(raw, target)), "flattened") as flat, staged(
-            judge(sub.complete_rows(flat), courses, jobs), "judged") as judged:
+    with staged(judge(sub.flatten(without_erased(raw, target)), courses, jobs), "judged") as judged:
         failing = judged.where("size(reasons) > 0").select("given.*", "reasons")
         passing = judged.where("size(reasons) = 0").select(*S.STUDENT_COLUMNS)
+        incomplete = judged.where("reasons IS NULL").select("given.*")
         write(failing, S.REFUSED_STUDENTS)
         write(quarantine_incomplete(all_courses), S.REFUSED_COURSES)
         write(quarantine_incomplete(all_jobs), S.REFUSED_JOBS)
         if not passing.isEmpty():
-            for name, df in target_frames(passing, sub.quarantine(flat), courses, jobs, load_time).items():
+            for name, df in target_frames(passing, incomplete, courses, jobs, load_time).items():
                 write(df, name)
     return written
 
