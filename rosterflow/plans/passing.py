@@ -26,11 +26,12 @@ from rosterflow.sources.versions import new_version, publish, published
 
 
 def judge(flat: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Flattened learner rows cast to the clean schema, with ``reasons`` to refuse them and the uncast row as ``given``.
+    """Flattened learner rows cast to the clean schema, with ``reasons`` to refuse them.
 
     The reasons are NULLs left by failed casts, hours below zero, and job and
     path ids that the lookups lack; a row without any is fit to load. Incomplete
-    rows are not judged: their reasons are NULL.
+    rows are not judged: their reasons are NULL. All rows but those fit to load
+    keep their uncast values as ``given``.
     """
     whole = " AND ".join(f"{sql_name(c)} IS NOT NULL" for c in S.STUDENT_COLUMNS)
     given = flat.withColumns({"given": F.struct(*S.STUDENT_COLUMNS), "whole": F.expr(whole)})
@@ -44,7 +45,7 @@ def judge(flat: DataFrame, courses: DataFrame, jobs: DataFrame) -> DataFrame:
         failures[f"foreign_key {column}"] = f"{column} IS NOT NULL AND known_{column} IS NULL"
     reasons = ", ".join(f"CASE WHEN {failures[name]} THEN '{name}' END" for name in sorted(failures))
     return judged.withColumn("reasons", F.expr(f"IF(whole, array_compact(array({reasons})), NULL)")).select(
-        *S.STUDENT_COLUMNS, "given", "reasons")
+        *S.STUDENT_COLUMNS, F.expr("IF(size(reasons) = 0, NULL, given)").alias("given"), "reasons")
 
 
 def load_passing(
