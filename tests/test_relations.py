@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterflow.operators.graph import connected
 from rosterflow.plans import relations
@@ -38,6 +39,34 @@ def test_minimal_keys_against_all_column_sets(spark, monkeypatch, sample):
     assert relations.minimal_keys(table.limit(1)) == [[]] == relations.minimal_keys(table.limit(0))
 
 
+def test_minimal_keys_looks_at_a_proven_key_only_once(spark, monkeypatch):
+    monkeypatch.setattr(relations, "SAMPLE", 3)
+    proven, look = set(), relations.values_of_several_rows
+
+    def looked(df, keys, seed, part):
+        assert not proven & set(keys)
+        found = look(df, keys, seed, part)
+        if part == 1:
+            proven.update(set(keys) - {key for key, _ in found})
+        return found
+
+    monkeypatch.setattr(relations, "values_of_several_rows", looked)
+    rows = [(i, i // 2, i % 2, None if i % 3 else "x", "x" if i % 3 else None) for i in range(200)]
+    table = spark.createDataFrame([*rows, *rows[:50]], "id int, half int, odd int, a string, b string")
+    assert sorted(relations.minimal_keys(table)) == [["half", "odd"], ["id"]]
+    assert proven >= {0b1, 0b110}
+
+
+def test_values_that_only_share_a_hash_are_seen_to_differ(spark, monkeypatch):
+    """Hashes of the first passes are made to collide here, as they may in a large table."""
+    monkeypatch.setattr(relations, "SAMPLE", 3)
+    hashes = relations.column_hashes
+    monkeypatch.setattr(relations, "column_hashes", lambda columns, seed: F.transform(
+        hashes(columns, seed), lambda h, i: F.when((i == 0) & F.lit(seed == 1), h % 50).otherwise(h)))
+    table = spark.range(300).selectExpr("id", "id % 7 AS week")
+    assert relations.minimal_keys(table) == [["id"]]
+
+
 def test_connected_reaches_along_chains(spark):
     links = [(i, i + 1) for i in range(20)] + [(40, 30), (35, 30), (30, 30), (7, 3)] + [(100, 101 + i) for i in range(50)]
     roots = dict(map(tuple, connected(spark.createDataFrame(links, "a long, b long")).collect()))
