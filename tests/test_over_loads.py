@@ -70,6 +70,26 @@ def test_history_against_the_loads_themselves(spark, workdir):
     assert history.learners_at(spark, workdir, days[0] - dt.timedelta(days=1)).count() == 0
 
 
+@pytest.mark.parametrize("all_wrong", [False, True])
+def test_a_load_adds_new_rows_and_marks_of_ended_ones_only(spark, workdir, monkeypatch, all_wrong):
+    if all_wrong:
+        monkeypatch.setattr(history, "with_guess", lambda rows, keys, *on: rows.withColumn("_perhaps", F.lit(True)))
+    days = [dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc) for month in (1, 2, 3, 4)]
+    staying = spark.range(500).selectExpr("CAST(id AS INT) AS uuid", "'same' AS name", "CAST(NULL AS STRING) AS city")
+    others = [[(-1, "x", None)] * 2, [(-1, None, "x")] * 2, [(-1, None, "x")], [(-1, "x", None)]]
+    for rows, day in zip(others, days):
+        history.record_load(staying.union(spark.createDataFrame(rows, "uuid int, name string, city string")), workdir, day)
+    with pytest.raises(ValueError):
+        history.record_load(staying, workdir, days[3])
+    added = [[spark.read.parquet(f"{folder}/{table}").count() for table in S.HISTORY_TABLES] for folder in published(spark, workdir)]
+    assert added == [[501, 0], [1, 1], [0, 0], [1, 1]]
+    versions = history.learner_history(spark, workdir)
+    assert versions.columns == ["uuid", "name", "city", "valid_from", "valid_to"]
+    assert versions.where("uuid >= 0 AND valid_to IS NULL AND month(valid_from) = 1").count() == 500
+    assert sorted((r.valid_from.month, r.valid_to and r.valid_to.month, r.name, r.city) for r in versions.where("uuid < 0").collect()) == [
+        (1, 2, "x", None), (2, 4, None, "x"), (4, None, "x", None)]
+
+
 def test_profiles_merge_without_the_rows(spark):
     rows = spark.range(30_000).select(
         (F.col("id") % 3).alias("load"), F.col("id"), (F.col("id") % 7).cast("string").alias("few"), F.lit("").alias("empty"),
